@@ -22,9 +22,4 @@ def tidy_label(c: Column | str) -> Column:
     rest ('united  STATES ' gives 'United States'). NULL stays NULL.
     """
     col = F.col(c) if isinstance(c, str) else c
-    squeezed = F.regexp_replace(F.trim(col), " +", " ")
-    words = F.split(squeezed, " ")
-    capped = F.transform(
-        words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
-    )
-    return F.when(col.isNotNull(), F.array_join(capped, " "))
+    return F.initcap(F.regexp_replace(F.trim(col), " +", " "))

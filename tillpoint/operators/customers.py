@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators.ordered import count_strictly_before, cumulative_sum
 from tillpoint.operators.store import STORE_LINES_SQL
+from tillpoint.session import checkpoint_dir
 
 
 def order_totals(store: DataFrame) -> DataFrame:
@@ -89,9 +90,10 @@ def pareto_customers(store: DataFrame, share: float = 0.8) -> DataFrame:
     """The smallest set of top customers holding at least `share` of all sales."""
     totals = customer_totals(store).withColumn("_one", F.lit(1).cast("long"))
     order = [F.col("total_sales").desc(), F.col("customer_id").asc_nulls_first()]
-    ranked = cumulative_sum(totals, ["total_sales", "_one"], order, out=["_running", "position"])
-    grand = totals.agg(F.sum("total_sales")).scalar()
-    ranked = ranked.withColumn("cumulative_share", F.col("_running") / grand)
+    ranked = cumulative_sum(
+        totals, ["total_sales", "_one"], order, out=["_running", "position"], totals=["_grand"]
+    )
+    ranked = ranked.withColumn("cumulative_share", F.col("_running") / F.col("_grand"))
     first_reach = ranked.where(F.col("cumulative_share") >= share).agg(F.min("position")).scalar()
     last = F.coalesce(first_reach, F.lit(2**62))
     return ranked.where(F.col("position") <= last).select(
@@ -108,6 +110,9 @@ def customer_rfm_scores(store: DataFrame, bins: int = 5) -> DataFrame:
         F.sum(F.col("sales").cast("double")).alias("monetary"),
     )
     per_customer = per_customer.withColumn("recency_days", F.datediff(as_of, F.col("_last")))
+    # Reused by three rankings and a count: materialise it once in the checkpoint folder.
+    checkpoint_dir(store.sparkSession)
+    per_customer = per_customer.checkpoint()
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     scored = count_strictly_before(per_customer, "monetary", out="_m_before")
     scored = count_strictly_before(scored, "frequency", out="_f_before")

@@ -35,13 +35,15 @@ def cumulative_sum(
     groups: list[str] | None = None,
     out: str | list[str] = "cumulative",
     ranges: int | None = None,
+    totals: list[str] | None = None,
 ) -> DataFrame:
     """Add `out`: the running sum of `value` within `groups`, in `order`, inclusive.
 
     `value` and `out` may be lists to compute several running sums in one
     pass. `order` must be a total order within each group for the result to
     be deterministic. `ranges` is the number of ranges (default: the
-    session's shuffle partitions).
+    session's shuffle partitions). `totals`, if given, names columns that
+    receive each value's total over the whole group.
     """
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
@@ -61,6 +63,7 @@ def cumulative_sum(
         *[F.sum(v).alias(f"_range_total{i}") for i, v in enumerate(values)]
     )
     before_w = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    whole_w = Window.partitionBy(*groups)
     offsets = range_totals.select(
         _PART,
         *groups,
@@ -68,6 +71,7 @@ def cumulative_sum(
             F.coalesce(F.sum(f"_range_total{i}").over(before_w), F.lit(0)).alias(f"_offset{i}")
             for i in range(len(values))
         ],
+        *[F.sum(f"_range_total{i}").over(whole_w).alias(name) for i, name in enumerate(totals or [])],
     )
     if not groups:
         # One row per range: bounded by `n`, so it is safe to broadcast.

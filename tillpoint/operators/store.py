@@ -92,13 +92,13 @@ def store_form(valid: DataFrame) -> DataFrame:
 def latest_versions(lines: DataFrame) -> DataFrame:
     """One line per row id: latest received_at, then greatest source_file.
 
-    Remaining columns break any further tie so the pick is deterministic.
-    Spark applies the per-group limit before the shuffle, so each map task
-    sends at most one candidate per row id.
+    A hash of the remaining columns breaks any further tie so the pick is
+    deterministic. Spark applies the per-group limit before the shuffle, so
+    each map task sends at most one candidate per row id.
     """
     others = [c for c in lines.columns if c not in ("row_id", "received_at", "source_file")]
     w = Window.partitionBy("row_id").orderBy(
-        F.col("received_at").desc(), F.col("source_file").desc(), *[F.col(c).asc_nulls_first() for c in others]
+        F.col("received_at").desc(), F.col("source_file").desc(), F.xxhash64(*others)
     )
     return lines.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
