@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 
@@ -11,9 +12,13 @@ import pandas as pd
 from tillpoint.sources.tables import TABLE_NAMES
 
 
+@functools.lru_cache(maxsize=None)
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """One DuckDB connection per table folder, with the tables as views."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
+    con.sql("SET threads = 2")
+    con.sql("SET memory_limit = '2GB'")
     for name in TABLE_NAMES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):

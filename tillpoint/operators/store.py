@@ -45,9 +45,7 @@ def fault_list(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Column
         ("sales", s.isNull() | F.isnan(s)),
         ("quantity", q.isNull() | F.isnan(q) | (q < 1) | (q.cast("double") != F.floor(q).cast("double"))),
     ]
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
-    )
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
