@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpoint.operators import customers as C
 from tillpoint.operators import sales as R
 from tillpoint.operators import store as ST
+from tillpoint.plans.sales_store import SalesStore, apply_in_batches, landing_cuts
+from tillpoint.session import work_path
 from tillpoint.sources.tables import read_order_lines
 
 
@@ -115,3 +117,11 @@ def pareto_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.customer_rfm_scores(store_lines_job(spark, tables_dir))
+
+
+def line_store_upsert_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+    """Apply the landed files, oldest first in a few batches, to a fresh stored store; read it back."""
+    raw = read_order_lines(spark, tables_dir)
+    store = SalesStore(spark, work_path(spark, "store"))
+    apply_in_batches(store, raw, landing_cuts(raw, batches))
+    return store.lines()
