@@ -51,3 +51,8 @@ def test_corrected_line_moves_year(spark, scratch_dir):
     store.apply(df2)
     rows = store.lines().collect()
     assert len(rows) == 1 and rows[0].year == 2021 and rows[0].sales == 12.0
+
+
+def test_incremental_summary_matches_reference(spark):
+    folder = data_dir("odd")
+    assert_same(J.incremental_summary_refresh_job(spark, folder), duck(folder), ST.STORE_SALES_SUMMARY_SQL)

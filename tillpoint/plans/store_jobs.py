@@ -12,6 +12,7 @@ from tillpoint.operators import customers as C
 from tillpoint.operators import sales as R
 from tillpoint.operators import store as ST
 from tillpoint.plans.sales_store import SalesStore, apply_in_batches, landing_cuts
+from tillpoint.plans.summary_store import SummaryStore, apply_and_refresh
 from tillpoint.session import work_path
 from tillpoint.sources.tables import read_order_lines
 
@@ -125,3 +126,22 @@ def line_store_upsert_job(spark: SparkSession, tables_dir: str, batches: int = 3
     store = SalesStore(spark, work_path(spark, "store"))
     apply_in_batches(store, raw, landing_cuts(raw, batches))
     return store.lines()
+
+
+def incremental_summary_refresh_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+    """Apply files in landing order in batches, refreshing only touched summary partitions; read back."""
+    from pyspark.sql import functions as F
+
+    raw = read_order_lines(spark, tables_dir)
+    root = work_path(spark, "store")
+    store, summary = SalesStore(spark, root), SummaryStore(spark, root)
+    bounds = [None, *landing_cuts(raw, batches), None]
+    t = F.unix_micros("received_at")
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        part = raw
+        if lo is not None:
+            part = part.where(t >= F.lit(lo))
+        if hi is not None:
+            part = part.where(t < F.lit(hi))
+        apply_and_refresh(store, summary, part)
+    return summary.rows()
