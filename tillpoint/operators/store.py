@@ -33,11 +33,11 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def fault_list(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Column, typed: dict) -> Column:
-    """Array of fault names, in fixed order, for one line."""
+def fault_checks(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Column, typed: dict) -> list:
+    """(fault name, condition) pairs, in fixed order; a condition is true when the fault applies."""
     q = typed["quantity"]
     s = typed["sales"]
-    checks = [
+    return [
         ("row_id", ~is_integer_text(raw_row_id)),
         ("order_id", _blank(raw_order_id)),
         ("order_date", typed["order_date"].isNull()),
@@ -45,9 +45,23 @@ def fault_list(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Column
         ("sales", s.isNull() | F.isnan(s)),
         ("quantity", q.isNull() | F.isnan(q) | (q < 1) | (q.cast("double") != F.floor(q).cast("double"))),
     ]
+
+
+def fault_list(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Column, typed: dict) -> Column:
+    """Array of fault names, in fixed order, for one line."""
+    checks = fault_checks(raw_row_id, raw_order_id, raw_customer_id, typed)
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
+def is_valid(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Column, typed: dict) -> Column:
+    """True when no fault applies; a plain predicate, cheaper than building the fault list."""
+    checks = fault_checks(raw_row_id, raw_order_id, raw_customer_id, typed)
+    any_fault = checks[0][1]
+    for _, cond in checks[1:]:
+        any_fault = any_fault | cond
+    return ~F.coalesce(any_fault, F.lit(False))
+
+
 def with_faults(raw: DataFrame) -> DataFrame:
     """Raw lines with a `faults` array column (empty for a valid line)."""
     typed = typed_columns()
@@ -67,7 +81,8 @@ def line_validation(raw: DataFrame) -> DataFrame:
 
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Landed lines without any fault, still as raw text."""
-    return with_faults(raw).where(F.size("faults") == 0).drop("faults")
+    typed = typed_columns()
+    return raw.where(is_valid(F.col("row_id"), F.col("order_id"), F.col("customer_id"), typed))
 
 
 def store_form(valid: DataFrame) -> DataFrame:
