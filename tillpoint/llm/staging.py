@@ -1,0 +1,18 @@
+"""Cut long lineages by writing a table to the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillpoint.session import work_path
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+
+    Later steps read the files, so a lost executor costs no recomputation,
+    and Spark knows the table's size when it chooses a join.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
