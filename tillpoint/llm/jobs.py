@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.llm import boilerplate_lines, decontamination, language_model, line_quality, near_duplicates
+from tillpoint.llm import (
+    boilerplate_lines,
+    chat_snapshots,
+    decontamination,
+    language_model,
+    line_quality,
+    near_duplicates,
+    prefix_forest,
+    source_mixing,
+    url_rules,
+)
 from tillpoint.llm.secret_ledger import SecretLedger
 from tillpoint.session import work_path
 from tillpoint.sources.tables import read_table
@@ -67,3 +77,34 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = language_model.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return prefix_forest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5)
+
+
+def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations that no longer one continues, rendered for chat training."""
+    return chat_snapshots.render_maximal(read_table(spark, folder, "conversations"))
+
+
+# Top-level domains and sections that the crawl keeps or leaves out.
+PAGE_RULES = (
+    url_rules.UrlRule("org", "/", "allow"),
+    url_rules.UrlRule("example.org", "/es/", "block"),
+    url_rules.UrlRule("example.org", "/en/1", "block"),
+    url_rules.UrlRule("com", "/fr/", "allow"),
+    url_rules.UrlRule("com", "/de/", "block"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be used, and by which rule."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), PAGE_RULES)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their place in a mix that gives small sources more weight."""
+    return source_mixing.mix_sources(read_table(spark, folder, "documents"))
