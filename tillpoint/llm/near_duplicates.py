@@ -36,12 +36,17 @@ COMMON = 0.01
 # Counters for finding common shingles; the number is fixed, whatever the corpus.
 SLOTS = 1 << 17
 
-# 14 bands of 3 samples miss a pair of similarity 0.8 once in 20,000 times.
-BANDS = 14
-ROWS = 3
+# 16 bands of 4 samples miss a pair of similarity 0.8 twice in 10,000 times.
+BANDS = 16
+ROWS = 4
 # Pairs agreeing in fewer samples than this share are not verified: five
 # standard deviations below what a similarity of 0.8 gives.
-LEAST_AGREEMENT = 0.5
+LEAST_AGREEMENT = 0.55
+# Documents that share a bucket get this many further samples by weight and as
+# many without weights. Their pairs pass a second such test in either of the
+# two, again four standard deviations below 0.8.
+FINE_SAMPLES = 128
+LEAST_FINE_AGREEMENT = 0.66
 
 _LEVELS = 1 << 16
 _BUCKET = ["band", "key"]
@@ -182,21 +187,42 @@ def signatures(docs: DataFrame, id_col: str, text: str, common: tuple[np.ndarray
     return rows.mapInArrow(sign, "id long, copy string, bands array<long>, sketch binary")
 
 
-def _agreeing(pairs: DataFrame) -> DataFrame:
-    """Pairs whose samples agree often enough to be worth verifying."""
+def _fine_sketches(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(id, fine) for each (id, text): one byte of each further sample, weighted ones first."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = []
+            for _, words, bounds in hashed_words(batch.column(1)):
+                at, hashes, counts = _distinct(*shingles(words, bounds, SHINGLE_WORDS))
+                starts = np.unique(at, return_index=True)[1]
+                picks = [
+                    weighted_samples(hashes, counts * weights, starts, FINE_SAMPLES)
+                    for weights in (_weights(hashes, common), 1.0)
+                ]
+                sketches += [pick.tobytes() for pick in np.concatenate(picks).T.astype(np.uint8)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "fine"])
+
+    return texts.select("id", "text").mapInArrow(sketch, "id long, fine binary")
+
+
+def _agreeing(pairs: DataFrame, least: float, parts: int = 1) -> DataFrame:
+    """Pairs (a, b, their classes) whose sketches agree in at least this share of the samples of one part."""
+    kept = ["a", "b", "class", "hub_class"]
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             a, b = (
-                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                for i in (2, 3)
+                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, parts, -1)
+                for i in (4, 5)
             )
-            kept = (a == b).mean(axis=1) >= LEAST_AGREEMENT
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+            yield batch.select(kept).filter(pa.array((a == b).mean(axis=2).max(axis=1) >= least))
 
-    return pairs.mapInArrow(agree, "a long, b long")
+    return pairs.select(*kept, "sketch_a", "sketch_b").mapInArrow(
+        agree, "a long, b long, class long, hub_class long"
+    )
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
@@ -214,7 +240,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.nd
                     for _, words, bounds in hashed_words(batch.column(side))
                     for part in _split(*shingles(words, bounds, SHINGLE_WORDS))
                 ]
-                for side in (2, 3)
+                for side in (4, 5)
             ]
             kept = np.zeros(batch.num_rows, dtype=bool)
             for i, (a, b) in enumerate(zip(*sides)):
@@ -225,12 +251,18 @@ def _similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.nd
                 weights = _weights(hashes, common)
                 best = max((least * weights).sum() / (most * weights).sum(), least.sum() / most.sum())
                 kept[i] = best >= threshold - 1e-12
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+            yield batch.select(ends).filter(pa.array(kept))
 
-    joined = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    ends = ["a", "b", "class", "hub_class"]
+    joined = _with_both(pairs, texts, "text")
+    return joined.select(*ends, "text_a", "text_b").mapInArrow(verify, "a long, b long, class long, hub_class long")
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Pairs with a column of `rows` for either id, named by the suffixes _a and _b."""
+    for end in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+    return pairs
 
 
 def _split(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -245,10 +277,14 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     texts = staged(
         docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(
-            central.select("id"), "id", "left_semi"
+            # The ids grow with the corpus, so they are never broadcast.
+            central.select("id").hint("merge"),
+            "id",
+            "left_semi",
         ),
         "near-duplicate-texts",
     )
+    fine = staged(_fine_sketches(texts, common), "near-duplicate-sketches")
     active = shared.drop("size").join(central, "id").withColumn("class", F.col("id"))
     links, width = None, 3
     while True:
@@ -266,18 +302,23 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
             .select(
                 F.least("id", "hub").alias("a"),
                 F.greatest("id", "hub").alias("b"),
+                "class",
+                "hub_class",
                 F.when(first, F.col("sketch")).otherwise(F.col("hub_sketch")).alias("sketch_a"),
                 F.when(first, F.col("hub_sketch")).otherwise(F.col("sketch")).alias("sketch_b"),
             )
-            .distinct()
+            .dropDuplicates(["a", "b"])
         )
-        found = _similar(staged(_agreeing(pairs), "near-duplicate-pairs"), texts, common, threshold)
-        links = staged(found if links is None else links.union(found), "near-duplicate-links")
-        classes = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
+        close = staged(_agreeing(pairs, LEAST_AGREEMENT), "near-duplicate-pairs")
+        sketched = _with_both(close, fine.withColumnRenamed("fine", "sketch"), "sketch")
+        closer = staged(_agreeing(sketched, LEAST_FINE_AGREEMENT, parts=2), "near-duplicate-close-pairs")
+        found = staged(_similar(closer, texts, common, threshold), "near-duplicate-links")
+        links = found if links is None else links.union(found)
+        classes = connected_components(found, "class", "hub_class").select(F.col("node").alias("class"), "component")
         rest = (
             active.join(hubs.select(*_BUCKET, F.col("hub").alias("id")), [*_BUCKET, "id"], "left_anti")
-            .join(classes, "id", "left")
-            .withColumn("class", F.coalesce("component", "id"))
+            .join(classes, "class", "left")
+            .withColumn("class", F.coalesce("component", "class"))
             .drop("component")
         )
         open_buckets = (
