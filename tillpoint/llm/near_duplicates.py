@@ -42,11 +42,6 @@ ROWS = 4
 # Pairs agreeing in fewer samples than this share are not verified: five
 # standard deviations below what a similarity of 0.8 gives.
 LEAST_AGREEMENT = 0.55
-# Documents that share a bucket get this many further samples by weight and as
-# many without weights. Their pairs pass a second such test in either of the
-# two, again four standard deviations below 0.8.
-FINE_SAMPLES = 128
-LEAST_FINE_AGREEMENT = 0.66
 
 _LEVELS = 1 << 16
 _BUCKET = ["band", "key"]
@@ -187,27 +182,8 @@ def signatures(docs: DataFrame, id_col: str, text: str, common: tuple[np.ndarray
     return rows.mapInArrow(sign, "id long, copy string, bands array<long>, sketch binary")
 
 
-def _fine_sketches(texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(id, fine) for each (id, text): one byte of each further sample, weighted ones first."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sketches = []
-            for _, words, bounds in hashed_words(batch.column(1)):
-                at, hashes, counts = _distinct(*shingles(words, bounds, SHINGLE_WORDS))
-                starts = np.unique(at, return_index=True)[1]
-                picks = [
-                    weighted_samples(hashes, counts * weights, starts, FINE_SAMPLES)
-                    for weights in (_weights(hashes, common), 1.0)
-                ]
-                sketches += [pick.tobytes() for pick in np.concatenate(picks).T.astype(np.uint8)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())], ["id", "fine"])
-
-    return texts.select("id", "text").mapInArrow(sketch, "id long, fine binary")
-
-
-def _agreeing(pairs: DataFrame, least: float, parts: int = 1) -> DataFrame:
-    """Pairs (a, b, their classes) whose sketches agree in at least this share of the samples of one part."""
+def _agreeing(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b, their classes) whose samples agree often enough to be worth verifying."""
     kept = ["a", "b", "class", "hub_class"]
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,10 +191,10 @@ def _agreeing(pairs: DataFrame, least: float, parts: int = 1) -> DataFrame:
             if not batch.num_rows:
                 continue
             a, b = (
-                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, parts, -1)
+                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
                 for i in (4, 5)
             )
-            yield batch.select(kept).filter(pa.array((a == b).mean(axis=2).max(axis=1) >= least))
+            yield batch.select(kept).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
     return pairs.select(*kept, "sketch_a", "sketch_b").mapInArrow(
         agree, "a long, b long, class long, hub_class long"
@@ -284,7 +260,6 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
         ),
         "near-duplicate-texts",
     )
-    fine = staged(_fine_sketches(texts, common), "near-duplicate-sketches")
     active = shared.drop("size").join(central, "id").withColumn("class", F.col("id"))
     links, width = None, 3
     while True:
@@ -309,10 +284,8 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
             )
             .dropDuplicates(["a", "b"])
         )
-        close = staged(_agreeing(pairs, LEAST_AGREEMENT), "near-duplicate-pairs")
-        sketched = _with_both(close, fine.withColumnRenamed("fine", "sketch"), "sketch")
-        closer = staged(_agreeing(sketched, LEAST_FINE_AGREEMENT, parts=2), "near-duplicate-close-pairs")
-        found = staged(_similar(closer, texts, common, threshold), "near-duplicate-links")
+        close = staged(_agreeing(pairs), "near-duplicate-pairs")
+        found = staged(_similar(close, texts, common, threshold), "near-duplicate-links")
         links = found if links is None else links.union(found)
         classes = connected_components(found, "class", "hub_class").select(F.col("node").alias("class"), "component")
         rest = (
