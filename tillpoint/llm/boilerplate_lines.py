@@ -83,7 +83,8 @@ def remove_widespread_lines(
         .agg(F.collect_set("key").alias("_keys"), F.sum("chars").alias("_chars"), F.count(F.lit(1)).alias("_removed"))
     )
     found = staged(found, "lines-to-remove")
-    marked = docs.drop("removed_lines").join(found, F.col(id_col) == F.col("_line_doc"), "left")
+    # One row per changed document: the table grows with the corpus, so it is never broadcast.
+    marked = docs.drop("removed_lines").join(found.hint("merge"), F.col(id_col) == F.col("_line_doc"), "left")
     goes = F.col("_removed").isNotNull() & (F.col("_chars") <= MOST_OF_TEXT * F.length(text))
     kept = F.array_join(
         F.filter(_lines(text), lambda line: (F.trim(line) == "") | ~F.array_contains("_keys", F.xxhash64(line))), "\n"
