@@ -33,6 +33,9 @@ SIMILARITY = 0.8
 
 # Shingles in this share of all documents or more count as common.
 COMMON = 0.01
+# No shingle weighs less, or the edits in a very large group of copies would
+# outweigh the text that the copies share, and bands would miss them.
+LEAST_WEIGHT = 0.5
 # Counters for finding common shingles; the number is fixed, whatever the corpus.
 SLOTS = 1 << 17
 
@@ -105,7 +108,7 @@ def common_shingles(docs: DataFrame, text: str, size: int = SHINGLE_WORDS) -> tu
     hashes = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
     shares = frequent["n"].to_numpy(float) / max(total, 1)
     order = np.argsort(hashes)
-    return hashes[order], np.clip(np.log(shares[order]) / math.log(COMMON), 1e-3, 1.0)
+    return hashes[order], np.clip(np.log(shares[order]) / math.log(COMMON), LEAST_WEIGHT, 1.0)
 
 
 def _weights(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -9,6 +9,7 @@ back to every path and version that holds the text.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,6 +47,10 @@ def _blob(text: str) -> Column:
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 
 
+def _at_least(size: int) -> Callable[[Column], Column]:
+    return lambda value: F.length(value) >= size
+
+
 def find_spans(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(blob, spans) for a table of distinct (blob, text); texts without secrets have no spans.
 
@@ -60,8 +65,7 @@ def find_spans(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
                     F.transform(F.split("text", rule.pattern, -1), F.length).alias("gap"),
                     F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)), F.length).alias("size"),
                     F.transform(
-                        F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)),
-                        lambda value, least=rule.least: F.length(value) >= least,
+                        F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)), _at_least(rule.least)
                     ).alias("valid"),
                 ),
             )
@@ -70,16 +74,19 @@ def find_spans(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     )
     # A text's pieces between matches and the matches themselves alternate, so
     # running sums of their lengths give the positions.
-    per_rule = blobs.select("blob", F.posexplode_outer(matches).alias("rank", "found")).where(F.col("found").isNotNull())
+    per_rule = blobs.select("blob", F.posexplode_outer(matches).alias("rank", "found")).where(
+        # The first rule's row stays in any case, so that every text is reported.
+        F.col("found").isNotNull() | (F.col("rank") == 0)
+    )
     rows = per_rule.select("blob", "rank", F.posexplode_outer("found").alias("at", "match")).select(
         "blob", "rank", "at", "match.*"
     )
     so_far = Window.partitionBy("blob", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     stop = F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(so_far).cast("int")
-    placed = rows.withColumn("stop", stop).where("valid")
+    placed = rows.withColumn("stop", stop)
     kind = F.element_at(F.array(*[F.lit(rule.kind) for rule in rules]), F.col("rank") + 1)
     span = F.struct((F.col("stop") - F.col("size")).alias("first"), "rank", "stop", kind.alias("kind"))
-    return placed.groupBy("blob").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    return placed.groupBy("blob").agg(F.array_sort(F.collect_list(F.when(F.col("valid"), span))).alias("spans"))
 
 
 class SecretLedger:
