@@ -1,13 +1,15 @@
+import datetime as dt
 import math
 
-import duckdb
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 from tillpoint.operators import approx as A
 from tillpoint.operators import baskets as B
+from tillpoint.operators import models as M
 from tillpoint.operators import store as ST
+from tillpoint.operators.returns import latest_return_status
 from tillpoint.plans import analytics_jobs as J
 
 
@@ -88,9 +90,40 @@ def test_components_on_store_match_brute_force(spark):
     assert got == want
 
 
+def test_long_chain_is_one_component(spark):
+    # Made-up orders that each hold two neighbouring products of a chain of 500.
+    rows = [(f"O{i:03d}", f"P{i + k:03d}") for i in range(499) for k in (0, 1)]
+    got = B.product_co_purchase_components(spark.createDataFrame(rows, "order_id string, product_id string")).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {("P000", 500)} and len(got) == 500
+
+
 def test_sampled_estimate_is_close_in_total(spark):
-    store = _store(spark, "sf0.01")
-    est = A.sampled_summary_estimate(store, fraction=0.5, seed=3).agg(F.sum("est_lines")).first()[0]
-    n = store.count()
-    assert abs(est - n) <= 0.1 * n
-    assert duckdb is not None
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/order_lines_raw.parquet")
+    est = A.sampled_summary_estimate(raw, fraction=0.5, seed=3).agg(F.sum("est_lines")).first()[0]
+    n = ST.store_lines(raw).count()
+    assert abs(est - n) <= 0.05 * n
+
+
+def test_forecast_continues_a_line_from_one_shared_month(spark):
+    # Made-up sales: region A grows by 10 a month; region B sold once, in the first month.
+    rows = [("A", dt.date(2024 + m // 12, m % 12 + 1, 5), 100.0 + 10 * m) for m in range(24)]
+    rows.append(("B", dt.date(2024, 1, 9), 50.0))
+    store = spark.createDataFrame(rows, "region string, order_date date, sales double")
+    got = {(r.region, r.year, r.month): r.forecast_sales for r in M.monthly_sales_forecast(store).collect()}
+    assert set(got) == {(region, 2026, month) for region in "AB" for month in range(1, 7)}
+    for month in range(1, 7):
+        assert math.isclose(got["A", 2026, month], 340.0 + 10 * (month - 1), rel_tol=1e-9)
+        assert got["B", 2026, month] < 30
+
+
+def test_risk_model_ranks_returned_orders_higher(spark):
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/order_lines_raw.parquet")
+    returns = spark.read.parquet(f"{data_dir('sf0.01')}/order_returns.parquet")
+    scores, area = M.return_risk_model(ST.store_lines(raw), latest_return_status(returns, raw))
+    assert area >= 0.65 and scores.count() > 0
+
+
+def test_segments_cover_every_customer_once(spark):
+    store = _store(spark)
+    got = M.customer_segments_kmeans(store)
+    assert got.count() == got.select("customer_id").distinct().count() == store.select("customer_id").distinct().count()

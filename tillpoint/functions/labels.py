@@ -6,12 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Characters of a CSV header and what stands for them in a column name.
+HEADER_CHARACTERS = ("- ", "__")
+
+_HEADER_MAP = str.maketrans(*HEADER_CHARACTERS)
+
+
 def normalize_name(name: str) -> str:
-    """Column name from a CSV header: lower-case, each '-' and ' ' becomes '_'.
+    """Column name from a CSV header: lower-case, with `HEADER_CHARACTERS` mapped.
 
     Nothing is trimmed and runs are not collapsed, so 'A - B' gives 'a___b'.
     """
-    return str(name).lower().replace("-", "_").replace(" ", "_")
+    return name.lower().translate(_HEADER_MAP)
 
 
 def tidy_label(c: Column | str) -> Column:

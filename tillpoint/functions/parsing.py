@@ -72,8 +72,9 @@ def to_int_truncated(c: Column | str) -> Column:
     '2.5' gives 2 and '-2.5' gives -2; text out of the integer range gives NULL.
     """
     t = trim_spaces(c)
-    as_decimal = t.try_cast("decimal(38,10)")
-    return F.when(t.rlike(DECIMAL_PATTERN), as_decimal.try_cast("int"))
+    # Cutting the fraction off the text truncates at any number of decimals.
+    whole = F.regexp_replace(t, "[.].*", "")
+    return F.when(t.rlike("^[+-]?[.][0-9]+$"), F.lit(0)).when(t.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
 
 
 def is_integer_text(c: Column | str) -> Column:

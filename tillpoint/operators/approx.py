@@ -1,17 +1,18 @@
 """Approximate reports: quantiles, heavy customers and sampled summaries.
 
 Each trades exactness for one pass and memory that does not grow with the
-data: quantile sketches per group, a frequent-items pass plus a count-min
-sketch built as a grouped aggregation, and a Bernoulli sample.
+data: quantile sketches per group, a frequent-items pass, and a sample of row
+ids.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.functions.parsing import to_int_truncated
+from tillpoint.operators.store import store_lines
+
 QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -31,64 +32,33 @@ def approx_sales_quantiles(store: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def count_min_sketch(df: DataFrame, key: str, depth: int, width: int) -> DataFrame:
-    """A count-min sketch of `key` as a (row, bucket, count) table of depth * width rows."""
-    cells = F.array(
-        *[
-            F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.lit(width)).alias("bucket"))
-            for i in range(depth)
-        ]
-    )
-    return df.select(F.inline(cells)).groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("count"))
-
-
-def approx_heavy_customers(
-    store: DataFrame, min_share: float = 0.01, floor_share: float = 0.005, sketch_error: float = 0.001
-) -> DataFrame:
-    """Customers holding an outsized share of lines, without an exact count per customer.
+def approx_heavy_customers(store: DataFrame, min_share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
+    """Customers holding at least `min_share` of all lines, without counting every customer.
 
-    Candidates come from a frequent-items pass at `floor_share` support (no
-    customer above that share is missed). Their line counts are estimated
-    from a count-min sketch whose overestimate is at most `sketch_error` * N
-    with high probability; customers whose estimate reaches the midpoint of
-    the two shares are kept.
+    A frequent-items pass finds at most 1 / `floor_share` candidates and misses no
+    customer above that share; only candidates are then counted.
     """
-    n = store.agg(F.count(F.lit(1))).scalar()
-    depth = 5
-    width = int(math.ceil(math.e / sketch_error))
-    sketch = count_min_sketch(store, "customer_id", depth, width)
-    # The sketch has exactly depth * width rows, so broadcasting it is bounded.
-    sketch = F.broadcast(sketch)
     candidates = store.stat.freqItems(["customer_id"], floor_share).select(
         F.explode("customer_id_freqItems").alias("customer_id")
     )
-    probes = candidates.select(
-        "customer_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("row"),
-                        F.pmod(F.xxhash64(F.col("customer_id"), F.lit(i)), F.lit(width)).alias("bucket"),
-                    )
-                    for i in range(depth)
-                ]
-            )
-        ),
-    )
-    estimates = probes.join(sketch, ["row", "bucket"]).groupBy("customer_id").agg(F.min("count").alias("est_lines"))
-    cut = (min_share + floor_share) / 2
+    n = store.agg(F.count(F.lit(1))).scalar()
+    counted = store.join(candidates, "customer_id", "left_semi").groupBy("customer_id")
     return (
-        estimates.withColumn("share", F.col("est_lines") / n)
-        .where(F.col("share") >= cut)
-        .select("customer_id", "est_lines", "share")
+        counted.agg(F.count(F.lit(1)).alias("est_lines"))
+        .withColumn("share", F.col("est_lines") / n)
+        .where(F.col("share") >= min_share)
     )
 
 
-def sampled_summary_estimate(store: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """The year-region-category summary estimated from a Bernoulli sample, scaled up."""
-    sample = store.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.groupBy("year", "region", "category").agg(
+def sampled_summary_estimate(raw: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """The year-region-category summary of the sales store, estimated from a sample of row ids.
+
+    All landed versions of a row id are in the sample or none is, so only the
+    sample needs deduplicating.
+    """
+    steps = 1_000_000
+    drawn = F.pmod(F.xxhash64(to_int_truncated("row_id"), F.lit(seed)), F.lit(steps)) < int(fraction * steps)
+    return store_lines(raw.where(drawn)).groupBy("year", "region", "category").agg(
         F.count(F.lit(1)).alias("sampled_lines"),
         (F.count(F.lit(1)) / F.lit(fraction)).alias("est_lines"),
         F.avg("sales").alias("est_avg_sales"),

@@ -3,9 +3,8 @@
 Pairs are counted only over items that are frequent on their own (an item in
 a frequent pair is itself frequent), so the pairs an order contributes are
 bounded by the frequent vocabulary rather than by the order's size.
-Co-purchase clusters are the connected components of the order-product
-graph, found by alternating minimum-label passes between orders and
-products; no product pairs are ever formed.
+Co-purchase clusters are the connected components of products that share an
+order; no product pairs are ever formed.
 """
 
 from __future__ import annotations
@@ -13,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.session import checkpoint_dir
-
-MAX_COMPONENT_PASSES = 100
+from tillpoint.operators.components import connected_components
 
 
 def frequent_sub_category_pairs(store: DataFrame, min_support: float = 0.005) -> DataFrame:
@@ -50,34 +47,20 @@ def frequent_sub_category_pairs(store: DataFrame, min_support: float = 0.005) ->
     )
 
 
-def product_co_purchase_components(store: DataFrame, max_passes: int = MAX_COMPONENT_PASSES) -> DataFrame:
-    """Each product's connected component (smallest product id in it) and the component's size.
-
-    Raises if the labels have not settled after `max_passes` passes, rather
-    than returning unfinished components.
-    """
-    spark = store.sparkSession
-    checkpoint_dir(spark)
-    edges = store.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct().checkpoint()
-    labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id")).checkpoint()
-    for _ in range(max_passes):
-        order_label = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(order_label, "order_id").groupBy("product_id").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "_old"), "product_id")
-            .where(F.col("label") < F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
-                "product_id", F.col("label").alias("component_id"), "component_size"
-            )
-    raise RuntimeError(f"components did not settle within {max_passes} passes")
+def product_co_purchase_components(store: DataFrame) -> DataFrame:
+    """Each product's connected component (smallest product id in it) and the component's size."""
+    pairs = store.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    # Linking each product to the smallest of its order connects the order without listing pairs.
+    smallest = pairs.groupBy("order_id").agg(F.min("product_id").alias("first_product"))
+    components = connected_components(pairs.join(smallest, "order_id"), "product_id", "first_product")
+    labels = (
+        pairs.select("product_id")
+        .distinct()
+        .join(components.withColumnRenamed("node", "product_id"), "product_id", "left")
+        .select("product_id", F.coalesce("component", "product_id").alias("component_id"))
+    )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("product_id", "component_id", "component_size")
 
 
 # ---------------------------------------------------------------------------

@@ -1,25 +1,21 @@
 """Models over store lines: customer segments, return risk and a sales forecast.
 
 Features are built with Spark aggregations; the segment and risk models are
-Spark ML estimators trained on the cluster. The forecast first reduces the
-lines to one row per region and month in Spark, then fits a small per-region
-model in pandas on that monthly history, whose size is bounded by the number
-of months rather than by the number of lines.
+Spark ML estimators trained on the cluster. The forecast fits Spark's regression
+functions to one row per region and month.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.operators.returns import order_key
@@ -116,31 +112,43 @@ def monthly_history(store: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_region(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    """Linear trend plus month-of-year effect, fitted on one region's monthly totals."""
-    pdf = pdf.sort_values(["year", "month"])
-    t = (pdf["year"] * 12 + pdf["month"] - 1).to_numpy(dtype=float)
-    y = pdf["sales"].to_numpy(dtype=float)
-    if len(t) >= 2:
-        slope, intercept = np.polyfit(t, y, 1)
-    else:
-        slope, intercept = 0.0, float(y.mean()) if len(y) else 0.0
-    resid = y - (slope * t + intercept)
-    season = pd.Series(resid).groupby(pdf["month"].to_numpy()).mean().to_dict()
-    last = int(t.max()) if len(t) else 0
-    rows = []
-    for h in range(1, horizon + 1):
-        tt = last + h
-        month = tt % 12 + 1
-        value = slope * tt + intercept + season.get(month, 0.0)
-        rows.append((pdf["region"].iloc[0], tt // 12, month, h, float(max(value, 0.0))))
-    return pd.DataFrame(rows, columns=["region", "year", "month", "horizon", "forecast_sales"])
-
-
 def monthly_sales_forecast(store: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:
-    """Sales forecast for the next `horizon` months per region."""
-    history = monthly_history(store)
-    return history.groupBy("region").applyInPandas(
-        lambda pdf: _forecast_region(pdf, horizon),
-        "region string, year int, month int, horizon int, forecast_sales double",
+    """Sales forecast per region for the `horizon` months after the last month of any region.
+
+    A linear trend plus a month-of-year effect, fitted on every month from the
+    region's first sale on. Months without sales count as zero.
+    """
+    number = F.col("year") * 12 + F.col("month") - 1
+    history = monthly_history(store).where(F.col("year").isNotNull()).withColumn("at", number)
+    last = history.agg(F.max("at")).scalar()
+    spans = history.groupBy("region").agg(F.min("at").alias("start")).withColumn("last", last)
+    months = spans.select(F.col("region").alias("r"), F.explode(F.sequence("start", "last")).alias("t"))
+    sold = F.coalesce("sales", F.lit(0.0))
+    filled = months.join(history, F.col("r").eqNullSafe(F.col("region")) & (F.col("t") == F.col("at")), "left").select(
+        F.col("r").alias("region"), "t", sold.alias("sales")
+    )
+    in_region = Window.partitionBy("region")
+    slope = F.coalesce(F.regr_slope("sales", "t").over(in_region), F.lit(0.0))
+    fitted = filled.withColumns(
+        {"slope": slope, "mean_t": F.avg("t").over(in_region), "mean_sales": F.avg("sales").over(in_region)}
+    )
+    trend = F.col("mean_sales") + F.col("slope") * (F.col("t") - F.col("mean_t"))
+    seasons = fitted.groupBy("region", (F.col("t") % 12).alias("season")).agg(
+        F.avg(F.col("sales") - trend).alias("effect"),
+        *[F.first(name).alias(name) for name in ("slope", "mean_t", "mean_sales")],
+    )
+    # A region's trend is the same in all its seasons; a season never seen has no effect.
+    trends = seasons.groupBy("region").agg(
+        *[F.first(name).alias(name) for name in ("slope", "mean_t", "mean_sales")],
+        F.map_from_entries(F.collect_list(F.struct("season", "effect"))).alias("effects"),
+    )
+    ahead = trends.withColumn("last", last).withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    future = ahead.withColumn("t", F.col("last") + F.col("horizon"))
+    value = trend + F.coalesce(F.try_element_at("effects", F.col("t") % 12), F.lit(0.0))
+    return future.select(
+        "region",
+        F.floor(F.col("t") / 12).cast("int").alias("year"),
+        (F.col("t") % 12 + 1).cast("int").alias("month"),
+        "horizon",
+        F.greatest(value, F.lit(0.0)).alias("forecast_sales"),
     )

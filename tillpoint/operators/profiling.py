@@ -12,8 +12,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tillpoint.functions.labels import tidy_label
+from tillpoint.functions.labels import HEADER_CHARACTERS, tidy_label
 from tillpoint.functions.parsing import repair_date, to_float32, to_int_truncated
 from tillpoint.sources.tables import EXPORT_COLUMNS, LABEL_COLUMNS, RAW_COLUMNS, read_table
 
@@ -69,7 +70,8 @@ def _unpivot(df: DataFrame, columns: list[str], extra: dict | None = None) -> Da
     cells = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c).cast("string").alias("value"),
+            # Local text of an instant is not unique when clocks go back.
+            (F.unix_micros(c) if df.schema[c].dataType == TimestampType() else F.col(c)).cast("string").alias("value"),
             *[fn(c).alias(k) for k, fn in extra.items()],
         )
         for c in columns
@@ -107,7 +109,7 @@ def label_variants(raw: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def header_names(header):
     """Column names of a header line split on ',' by the normalisation rule."""
-    return F.split(F.translate(F.lower(header), "- ", "__"), ",")
+    return F.split(F.translate(F.lower(header), *HEADER_CHARACTERS), ",")
 
 
 def header_normalization(manifest: DataFrame) -> DataFrame:

@@ -43,7 +43,14 @@ def fault_checks(raw_row_id: Column, raw_order_id: Column, raw_customer_id: Colu
         ("order_date", typed["order_date"].isNull()),
         ("customer_id", _blank(raw_customer_id)),
         ("sales", s.isNull() | F.isnan(s)),
-        ("quantity", q.isNull() | F.isnan(q) | (q < 1) | (q.cast("double") != F.floor(q).cast("double"))),
+        (
+            "quantity",
+            q.isNull()
+            | F.isnan(q)
+            | (q < 1)
+            | (q.cast("double") >= F.lit(2.0**31))
+            | (q.cast("double") != F.floor(q).cast("double")),
+        ),
     ]
 
 
@@ -90,7 +97,7 @@ def store_form(valid: DataFrame) -> DataFrame:
     typed = typed_columns()
     cols = {name: typed[name] for name in ("order_date", "ship_date", "sales", "discount", "profit")}
     cols["row_id"] = to_int_truncated("row_id")
-    cols["quantity"] = typed["quantity"].cast("int")
+    cols["quantity"] = typed["quantity"].try_cast("int")
     cols["order_id"] = F.trim("order_id")
     cols["customer_id"] = F.trim("customer_id")
     for label in LABEL_COLUMNS:
@@ -105,14 +112,12 @@ def store_form(valid: DataFrame) -> DataFrame:
 def latest_versions(lines: DataFrame) -> DataFrame:
     """One line per row id: latest received_at, then greatest source_file.
 
-    A hash of the remaining columns breaks any further tie so the pick is
-    deterministic. Spark applies the per-group limit before the shuffle, so
-    each map task sends at most one candidate per row id.
+    Lines of one file with the same row id are copies, so any of them will do,
+    and a report reads only the columns it uses. Spark applies the per-group
+    limit before the shuffle, so each map task sends at most one candidate per
+    row id.
     """
-    others = [c for c in lines.columns if c not in ("row_id", "received_at", "source_file")]
-    w = Window.partitionBy("row_id").orderBy(
-        F.col("received_at").desc(), F.col("source_file").desc(), F.xxhash64(*others)
-    )
+    w = Window.partitionBy("row_id").orderBy(F.col("received_at").desc(), F.col("source_file").desc())
     return lines.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 

@@ -25,7 +25,7 @@ def approx_heavy_customers_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def sampled_summary_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.sampled_summary_estimate(_store(spark, tables_dir))
+    return A.sampled_summary_estimate(read_order_lines(spark, tables_dir))
 
 
 def frequent_sub_category_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ class CountryKpiState:
     def _read(self, path, schema):
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def seen(self) -> DataFrame:
