@@ -33,8 +33,9 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every class of near duplicates."""
-    copies = near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(staged(copies, "near-duplicate-copies"), "doc_id", "left_anti").select(*docs.columns)
+    copies = staged(near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id"), "near-duplicate-copies")
+    # The copies grow with the corpus, so they are never broadcast.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
