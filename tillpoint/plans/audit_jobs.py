@@ -13,6 +13,7 @@ from tillpoint.operators import landing as L
 from tillpoint.operators import profiling as P
 from tillpoint.operators import reference_tables as RT
 from tillpoint.operators import returns as RE
+from tillpoint.operators.senders import file_arrival_lag_by_sender
 from tillpoint.operators.store import store_lines
 from tillpoint.sources.tables import TABLE_NAMES, read_order_lines, read_table
 
@@ -98,3 +99,9 @@ def catalog_cost_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manager_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = store_lines(read_order_lines(spark, tables_dir))
     return RT.manager_performance(store, read_table(spark, tables_dir, "region_managers"))
+
+
+def file_arrival_lag_by_sender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_arrival_lag_by_sender(
+        read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "file_senders")
+    )
