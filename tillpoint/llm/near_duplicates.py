@@ -8,10 +8,12 @@
    one (shingle, level) per document, and two documents pick the same one with
    a probability equal to their weighted Jaccard similarity.
 3. Samples are banded. Within a bucket, the most central documents are
-   compared with all others; buckets that still span several classes go another
-   round with further documents. Every pair of a bucket is thus either compared or
-   already in one class, without listing all pairs of large groups.
-4. Candidate pairs are verified on whole texts by exact similarity.
+   compared with all others, which joins most of a group of copies.
+4. Where a bucket still spans several classes, the documents outside its largest
+   class are strays. Blocks of strays meet blocks of the bucket's documents, each
+   pair of blocks in one task of bounded size. Every pair of a bucket is thus
+   either compared or already in one class, and no table lists all pairs.
+5. All comparisons are exact, on whole texts.
 """
 
 from __future__ import annotations
@@ -46,6 +48,13 @@ ROWS = 4
 # standard deviations below what a similarity of 0.8 gives.
 LEAST_AGREEMENT = 0.55
 
+# Most central documents of a bucket, which are compared with all others in it.
+HUBS = 3
+# Strays and other documents that are compared in one task. A text is sent once
+# for each block of strays that it may resemble.
+STRAYS = 64
+OTHERS = 128
+
 _LEVELS = 1 << 16
 _BUCKET = ["band", "key"]
 
@@ -186,8 +195,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, common: tuple[np.ndarray
 
 
 def _agreeing(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b, their classes) whose samples agree often enough to be worth verifying."""
-    kept = ["a", "b", "class", "hub_class"]
+    """Pairs (a, b) whose samples agree often enough to be worth verifying."""
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,13 +203,11 @@ def _agreeing(pairs: DataFrame) -> DataFrame:
                 continue
             a, b = (
                 np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                for i in (4, 5)
+                for i in (2, 3)
             )
-            yield batch.select(kept).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
-    return pairs.select(*kept, "sketch_a", "sketch_b").mapInArrow(
-        agree, "a long, b long, class long, hub_class long"
-    )
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(agree, "a long, b long")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray], threshold: float) -> DataFrame:
@@ -219,7 +225,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.nd
                     for _, words, bounds in hashed_words(batch.column(side))
                     for part in _split(*shingles(words, bounds, SHINGLE_WORDS))
                 ]
-                for side in (4, 5)
+                for side in (2, 3)
             ]
             kept = np.zeros(batch.num_rows, dtype=bool)
             for i, (a, b) in enumerate(zip(*sides)):
@@ -230,11 +236,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.nd
                 weights = _weights(hashes, common)
                 best = max((least * weights).sum() / (most * weights).sum(), least.sum() / most.sum())
                 kept[i] = best >= threshold - 1e-12
-            yield batch.select(ends).filter(pa.array(kept))
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
 
-    ends = ["a", "b", "class", "hub_class"]
     joined = _with_both(pairs, texts, "text")
-    return joined.select(*ends, "text_a", "text_b").mapInArrow(verify, "a long, b long, class long, hub_class long")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
 def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -248,8 +253,82 @@ def _split(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [hashes[bounds[i] : bounds[i + 1]] for i in range(len(bounds) - 1)]
 
 
-def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, threshold: float) -> DataFrame | None:
-    """Verified links between different texts that join all classes, or None if there are none."""
+def _stray_blocks(entries: DataFrame) -> DataFrame:
+    """(home, part, chunk, stray, id, class): which documents to compare in which task.
+
+    `entries` are bucket entries (band, key, id, class). In each bucket that
+    spans several classes, the documents outside the largest one are strays.
+    Strays near the same class (`home`) are dealt into parts, and all documents
+    that share a bucket with a stray of a part are dealt into chunks of it.
+    """
+    main = (
+        entries.groupBy(*_BUCKET, "class")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*_BUCKET)
+        .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"))
+        .where(F.col("classes") > 1)
+        .select(*_BUCKET, "main")
+    )
+    opened = staged(entries.join(main, _BUCKET), "near-duplicate-open")
+    strays = opened.where(F.col("class") != F.col("main"))
+    homes = strays.groupBy("id", "class").agg(F.min("main").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / STRAYS).alias("parts"))
+    placed = staged(
+        homes.join(parts, "home").select("id", "class", "home", F.pmod(F.xxhash64("id"), "parts").alias("part")),
+        "near-duplicate-strays",
+    )
+    block = ["home", "part"]
+    reached = strays.select("id", *_BUCKET).join(placed.select("id", *block), "id").select(*block, *_BUCKET).distinct()
+    others = staged(
+        opened.select("id", "class", *_BUCKET).join(reached, _BUCKET).select(*block, "id", "class").distinct(),
+        "near-duplicate-others",
+    )
+    chunks = others.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / OTHERS).alias("chunks"))
+    dealt = others.join(chunks, block).withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(1)), "chunks"))
+    every = placed.join(chunks, block).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    columns = [*block, "chunk", "stray", "id", "class"]
+    return dealt.withColumn("stray", F.lit(False)).select(*columns).union(
+        every.withColumn("stray", F.lit(True)).select(*columns)
+    )
+
+
+def _links_of_strays(blocks: DataFrame, texts: DataFrame, common, threshold: float) -> DataFrame:
+    """Links (a, b) from every stray to one document of each other class that it resembles."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, classes = table["id"].to_numpy(), table["class"].to_numpy()
+        found = [(np.zeros(0, np.int64),) * 3]
+        for row, words, bounds in hashed_words(table["text"].combine_chunks()):
+            at, hashes, counts = _distinct(*shingles(words, bounds, SHINGLE_WORDS))
+            found.append((at + row, hashes.view(np.int64), counts))
+        owner, hashes, counts = (np.concatenate(part) for part in zip(*found))
+        known, place = np.unique(hashes.view(np.uint64), return_inverse=True)
+        weights = _weights(known, common)[place]
+        total = np.bincount(owner, counts, len(ids))
+        weight = np.bincount(owner, counts * weights, len(ids))
+        ends = np.searchsorted(owner, np.arange(len(ids) + 1))
+        links: list[tuple[int, int]] = []
+        for stray in np.flatnonzero(table["stray"].to_numpy()):
+            own = np.zeros(len(known), dtype=np.int64)
+            mine = slice(ends[stray], ends[stray + 1])
+            own[place[mine]] = counts[mine]
+            least = np.minimum(own[place], counts)
+            plain = np.bincount(owner, least, len(ids))
+            rare = np.bincount(owner, least * weights, len(ids))
+            best = np.maximum(plain / (total + total[stray] - plain), rare / (weight + weight[stray] - rare))
+            near = np.flatnonzero((best >= threshold - 1e-12) & (classes != classes[stray]))
+            near = near[np.unique(classes[near], return_index=True)[1]]
+            links += [(ids[stray], ids[other]) for other in near]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    # The ids grow with the corpus, so they are never broadcast.
+    rows = blocks.hint("merge").join(texts, "id")
+    return rows.groupBy("home", "part", "chunk").applyInArrow(compare, "a long, b long")
+
+
+def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, threshold: float) -> DataFrame:
+    """Verified links (a, b) between different texts that join all classes."""
     entries = heads.select("id", "sketch", F.posexplode("bands").alias("band", "key"))
     sizes = entries.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     shared = staged(entries.join(sizes, _BUCKET), "near-duplicate-buckets")
@@ -263,48 +342,33 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
         ),
         "near-duplicate-texts",
     )
-    active = shared.drop("size").join(central, "id").withColumn("class", F.col("id"))
-    links, width = None, 3
-    while True:
-        active = staged(active, "near-duplicate-round")
-        if active.isEmpty():
-            return links
-        place = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy(F.desc("central"), "id"))
-        hubs = staged(active.withColumn("place", place).where(F.col("place") <= width), "near-duplicate-hubs").select(
-            *_BUCKET, F.col("id").alias("hub"), F.col("class").alias("hub_class"), F.col("sketch").alias("hub_sketch")
-        )
-        first = F.col("id") < F.col("hub")
-        pairs = (
-            active.join(hubs, _BUCKET)
-            .where(F.col("class") != F.col("hub_class"))
-            .select(
-                F.least("id", "hub").alias("a"),
-                F.greatest("id", "hub").alias("b"),
-                "class",
-                "hub_class",
-                F.when(first, F.col("sketch")).otherwise(F.col("hub_sketch")).alias("sketch_a"),
-                F.when(first, F.col("hub_sketch")).otherwise(F.col("sketch")).alias("sketch_b"),
-            )
-            .dropDuplicates(["a", "b"])
+    place = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy(F.desc("central"), "id"))
+    hubs = staged(
+        shared.join(central, "id").withColumn("place", place).where(F.col("place") <= HUBS), "near-duplicate-hubs"
+    ).select(*_BUCKET, F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    first = F.col("id") < F.col("hub")
+    pairs = (
+        shared.join(hubs, _BUCKET)
+        .where(F.col("id") != F.col("hub"))
+        .select(
+            F.least("id", "hub").alias("a"),
+            F.greatest("id", "hub").alias("b"),
+            F.when(first, F.col("sketch")).otherwise(F.col("hub_sketch")).alias("sketch_a"),
+            F.when(first, F.col("hub_sketch")).otherwise(F.col("sketch")).alias("sketch_b"),
         )
-        close = staged(_agreeing(pairs), "near-duplicate-pairs")
-        found = staged(_similar(close, texts, common, threshold), "near-duplicate-links")
-        links = found if links is None else links.union(found)
-        classes = connected_components(found, "class", "hub_class").select(F.col("node").alias("class"), "component")
-        rest = (
-            active.join(hubs.select(*_BUCKET, F.col("hub").alias("id")), [*_BUCKET, "id"], "left_anti")
-            .join(classes, "class", "left")
-            .withColumn("class", F.coalesce("component", "class"))
-            .drop("component")
-        )
-        open_buckets = (
-            rest.groupBy(*_BUCKET)
-            .agg(F.min("class").alias("low"), F.max("class").alias("high"))
-            .where(F.col("low") != F.col("high"))
-            .select(*_BUCKET)
-        )
-        active = rest.join(open_buckets, _BUCKET, "left_semi").select(*active.columns)
-        width *= 4
+        .dropDuplicates(["a", "b"])
+    )
+    close = staged(_agreeing(pairs), "near-duplicate-pairs")
+    found = staged(_similar(close, texts, common, threshold), "near-duplicate-links")
+    classes = connected_components(found, "a", "b").select(F.col("node").alias("id"), "component")
+    rest = (
+        shared.select("id", *_BUCKET)
+        .join(hubs.select(*_BUCKET, F.col("hub").alias("id")), [*_BUCKET, "id"], "left_anti")
+        .join(classes, "id", "left")
+        .select("id", *_BUCKET, F.coalesce("component", "id").alias("class"))
+    )
+    strays = _links_of_strays(_stray_blocks(rest), texts, common, threshold)
+    return found.union(staged(strays, "near-duplicate-stray-links"))
 
 
 def near_duplicate_classes(
@@ -329,11 +393,8 @@ def near_duplicate_classes(
     firsts = signed.join(heads.select(F.col("head").alias("id")), "id", "left_semi").where(F.col("sketch").isNotNull())
     links = _links(docs, firsts, id_col, text, common, threshold)
     members = signed.select("id", "copy").join(heads, "copy")
-    if links is None:
-        classed = members.withColumn("class_id", F.col("head"))
-    else:
-        classes = connected_components(links, "a", "b").select(F.col("node").alias("head"), "component")
-        classed = members.join(classes, "head", "left").withColumn("class_id", F.coalesce("component", "head"))
+    classes = connected_components(links, "a", "b").select(F.col("node").alias("head"), "component")
+    classed = members.join(classes, "head", "left").withColumn("class_id", F.coalesce("component", "head"))
     return classed.select(
         F.col("id").alias("doc_id"), "class_id", F.coalesce(F.col("id") == F.col("class_id"), F.lit(False)).alias("kept")
     )
