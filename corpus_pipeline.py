@@ -14,7 +14,7 @@ from tillpoint.llm.decontamination import contained_items
 from tillpoint.llm.line_quality import score_documents, train_line_field
 from tillpoint.llm.near_duplicates import near_duplicate_classes
 from tillpoint.llm.source_mixing import mix_sources
-from tillpoint.llm.staging import staged
+from tillpoint.session import staged
 from tillpoint.sources.tables import read_table
 
 

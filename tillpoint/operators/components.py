@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import staged
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Every edge (u, v) of a symmetric table with `m`, the smallest of u and all its neighbours."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return edges.join(smallest, "u")
+    # Written first, so that the join shuffles both sides itself and Spark can
+    # split the edges of a node that links to a large share of all others.
+    return edges.join(staged(smallest, "smallest-neighbours"), "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,10 +41,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     `component` is the component's smallest node. Edges with a null end, from
     a node to itself, or repeated, change nothing.
     """
-    checkpoint_dir(edges.sparkSession)
-    state = (
-        edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where(F.col("u") != F.col("v")).distinct()
-    ).checkpoint()
+    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where(F.col("u") != F.col("v"))
+    state = staged(pairs.distinct(), "component-edges")
     seen = None
     while True:
         mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
@@ -51,4 +51,4 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                 state.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
             )
         seen = mark
-        state = _small_star(_large_star(state)).checkpoint()
+        state = staged(_small_star(_large_star(state)), "component-edges")

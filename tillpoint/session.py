@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,3 +57,14 @@ def work_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name for a job's output under the shared work folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "tillpoint-work", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under the shared work folder and read it back.
+
+    Later steps read the files, so a lost executor costs no recomputation,
+    and Spark knows the table's size when it chooses a join.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
