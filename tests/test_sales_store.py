@@ -1,12 +1,16 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 from tillpoint.operators import store as ST
+from tillpoint.plans import sales_store
 from tillpoint.plans import store_jobs as J
 from tillpoint.plans.sales_store import SalesStore, apply_in_batches, landing_cuts
+from tillpoint.plans.summary_store import SummaryStore, apply_and_refresh
+from tillpoint.sources.parquet_sink import write_partitioned
 
 
 def test_stored_store_matches_reference(spark):
@@ -32,8 +36,9 @@ def test_any_grouping_gives_same_store_and_reapply_is_noop(spark, scratch_dir):
     assert q == ST.line_validation(raw).count()
 
 
-def test_corrected_line_moves_year(spark, scratch_dir):
+def test_corrected_line_moves_year(spark, scratch_dir, monkeypatch):
     store = SalesStore(spark, os.path.join(scratch_dir, "s"))
+    summary = SummaryStore(spark, os.path.join(scratch_dir, "s"))
     cols = [c for c in spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet").columns]
     base = dict.fromkeys(cols)
     # Made-up line and its later correction, which moves it to another order year.
@@ -47,10 +52,25 @@ def test_corrected_line_moves_year(spark, scratch_dir):
     df2 = spark.createDataFrame([second], schema.simpleString().replace("struct<", "").rstrip(">")).withColumn(
         "received_at", F.to_timestamp(F.lit("2021-06-01 00:00:00"))
     )
-    store.apply(df1)
+    apply_and_refresh(store, summary, df1)
+    assert [(r.year, r.region) for r in summary.rows().collect()] == [(2020, "East")]
+
+    # The job stops after it has rewritten the lines, and once more before the summary is refreshed.
+    def write_then_stop(df, path, *args, **options):
+        write_partitioned(df, path, *args, **options)
+        if path == store.lines_path:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sales_store, "write_partitioned", write_then_stop)
+        with pytest.raises(InterruptedError):
+            store.apply(df2)
     store.apply(df2)
+    apply_and_refresh(store, summary, df2)
     rows = store.lines().collect()
     assert len(rows) == 1 and rows[0].year == 2021 and rows[0].sales == 12.0
+    stored = spark.read.parquet(summary.path).collect()
+    assert [(r.year, r.region, r.total_sales) for r in stored] == [(2021, "East", 12.0)]
 
 
 def test_incremental_summary_matches_reference(spark):

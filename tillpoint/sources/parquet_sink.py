@@ -2,8 +2,8 @@
 
 Writes replace the whole target (static overwrite, set on the writer so a
 session default cannot turn it into a per-partition overwrite). Rows are
-first clustered by the partition columns, so each partition folder gets its
-data from one task instead of one small file per task.
+first clustered by the partition columns, so each partition folder gets few
+files; Spark splits a large partition value over several tasks.
 """
 
 from __future__ import annotations
@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_cols: list[str], mode: str = "static", spread: int = 1
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "static") -> None:
     """Write `df` as Parquet partitioned by `partition_cols`.
 
     `mode` 'static' replaces the whole target; 'dynamic' replaces only the
-    partitions present in `df`. `spread` is the number of tasks (and files)
-    per partition value: 1 suits small outputs such as summaries; large
-    tables use more so a hot partition value is written by several tasks.
+    partitions present in `df`.
     """
-    keys = [F.col(c) for c in partition_cols]
-    if spread > 1:
-        keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-    out = df.repartition(*keys)
+    out = df.hint("rebalance", *[F.col(c) for c in partition_cols])
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
