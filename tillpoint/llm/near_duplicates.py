@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.staging import staged
 from tillpoint.llm.tokens import hashed_words, mix, shingles
 from tillpoint.operators.components import connected_components
+from tillpoint.session import staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -269,21 +269,30 @@ def _stray_blocks(entries: DataFrame) -> DataFrame:
         .where(F.col("classes") > 1)
         .select(*_BUCKET, "main")
     )
-    opened = staged(entries.join(main, _BUCKET), "near-duplicate-open")
+    # Counts are written before they are joined, so that the join shuffles both
+    # sides itself and Spark can split the rows of a large bucket.
+    opened = staged(entries.join(staged(main, "near-duplicate-main"), _BUCKET), "near-duplicate-open")
     strays = opened.where(F.col("class") != F.col("main"))
     homes = strays.groupBy("id", "class").agg(F.min("main").alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / STRAYS).alias("parts"))
+    parts = staged(
+        homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / STRAYS).alias("parts")), "near-duplicate-parts"
+    )
     placed = staged(
         homes.join(parts, "home").select("id", "class", "home", F.pmod(F.xxhash64("id"), "parts").alias("part")),
         "near-duplicate-strays",
     )
     block = ["home", "part"]
-    reached = strays.select("id", *_BUCKET).join(placed.select("id", *block), "id").select(*block, *_BUCKET).distinct()
+    reached = staged(
+        strays.select("id", *_BUCKET).join(placed.select("id", *block), "id").select(*block, *_BUCKET).distinct(),
+        "near-duplicate-reached",
+    )
     others = staged(
         opened.select("id", "class", *_BUCKET).join(reached, _BUCKET).select(*block, "id", "class").distinct(),
         "near-duplicate-others",
     )
-    chunks = others.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / OTHERS).alias("chunks"))
+    chunks = staged(
+        others.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / OTHERS).alias("chunks")), "near-duplicate-chunks"
+    )
     dealt = others.join(chunks, block).withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(1)), "chunks"))
     every = placed.join(chunks, block).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     columns = [*block, "chunk", "stray", "id", "class"]
@@ -331,7 +340,7 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
     """Verified links (a, b) between different texts that join all classes."""
     entries = heads.select("id", "sketch", F.posexplode("bands").alias("band", "key"))
     sizes = entries.groupBy(*_BUCKET).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    shared = staged(entries.join(sizes, _BUCKET), "near-duplicate-buckets")
+    shared = staged(entries.join(staged(sizes, "near-duplicate-sizes"), _BUCKET), "near-duplicate-buckets")
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     texts = staged(
         docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(
