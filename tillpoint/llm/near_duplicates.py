@@ -195,7 +195,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, common: tuple[np.ndarray
 
 
 def _agreeing(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose samples agree often enough to be worth verifying."""
+    """Pairs (a, b) whose samples agree often enough to be worth verifying; the sketches may stand in either order."""
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -353,26 +353,36 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
     )
     place = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy(F.desc("central"), "id"))
     hubs = staged(
-        shared.join(central, "id").withColumn("place", place).where(F.col("place") <= HUBS), "near-duplicate-hubs"
-    ).select(*_BUCKET, F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
-    first = F.col("id") < F.col("hub")
-    pairs = (
+        shared.join(central, "id")
+        .withColumn("place", place)
+        .where(F.col("place") <= HUBS)
+        .groupBy(*_BUCKET)
+        .agg(F.collect_list(F.struct(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))).alias("hubs")),
+        "near-duplicate-hubs",
+    )
+    # Copies meet the same hubs in most of their buckets. Each document gathers
+    # its hubs, at most BANDS * HUBS, before any pair becomes a row.
+    met = (
         shared.join(hubs, _BUCKET)
+        .groupBy("id")
+        .agg(F.any_value("sketch").alias("sketch"), F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
+    )
+    pairs = (
+        met.select("id", "sketch", F.inline("hubs"))
         .where(F.col("id") != F.col("hub"))
         .select(
             F.least("id", "hub").alias("a"),
             F.greatest("id", "hub").alias("b"),
-            F.when(first, F.col("sketch")).otherwise(F.col("hub_sketch")).alias("sketch_a"),
-            F.when(first, F.col("hub_sketch")).otherwise(F.col("sketch")).alias("sketch_b"),
+            F.col("sketch").alias("sketch_a"),
+            F.col("hub_sketch").alias("sketch_b"),
         )
-        .dropDuplicates(["a", "b"])
     )
-    close = staged(_agreeing(pairs), "near-duplicate-pairs")
+    close = staged(_agreeing(pairs).distinct(), "near-duplicate-pairs")
     found = staged(_similar(close, texts, common, threshold), "near-duplicate-links")
     classes = connected_components(found, "a", "b").select(F.col("node").alias("id"), "component")
     rest = (
         shared.select("id", *_BUCKET)
-        .join(hubs.select(*_BUCKET, F.col("hub").alias("id")), [*_BUCKET, "id"], "left_anti")
+        .join(hubs.select(*_BUCKET, F.explode("hubs.hub").alias("id")), [*_BUCKET, "id"], "left_anti")
         .join(classes, "id", "left")
         .select("id", *_BUCKET, F.coalesce("component", "id").alias("class"))
     )
@@ -398,7 +408,8 @@ def near_duplicate_classes(
     """
     common = common_shingles(docs, text)
     signed = staged(signatures(docs, id_col, text, common), "near-duplicate-signatures")
-    heads = signed.groupBy("copy").agg(F.min("id").alias("head"))
+    # Written before it is joined, so that Spark can split the rows of a text with very many copies.
+    heads = staged(signed.groupBy("copy").agg(F.min("id").alias("head")), "near-duplicate-heads")
     firsts = signed.join(heads.select(F.col("head").alias("id")), "id", "left_semi").where(F.col("sketch").isNotNull())
     links = _links(docs, firsts, id_col, text, common, threshold)
     members = signed.select("id", "copy").join(heads, "copy")
