@@ -3,6 +3,9 @@ import pytest
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 from tillpoint.operators import customers as C
+from tillpoint.operators import handovers as HO
+from tillpoint.operators import pricing as PR
+from tillpoint.operators import restatements as RS
 from tillpoint.operators import sales as R
 from tillpoint.operators import store as ST
 from tillpoint.plans import store_jobs as J
@@ -31,6 +34,9 @@ CASES = [
     (J.customer_cohort_retention_job, C.CUSTOMER_COHORT_RETENTION_SQL, False),
     (J.pareto_customers_job, C.PARETO_CUSTOMERS_SQL, False),
     (J.customer_rfm_scores_job, C.CUSTOMER_RFM_SCORES_SQL, False),
+    (J.order_line_enrichment_job, PR.ORDER_LINE_ENRICHMENT_SQL, False),
+    (J.region_manager_handover_gaps_job, HO.REGION_MANAGER_HANDOVER_GAPS_SQL, False),
+    (J.sales_restatement_history_job, RS.SALES_RESTATEMENT_HISTORY_SQL, False),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.parsing import repair_date
+from tillpoint.operators.landing import utc_date
 
 
 def file_arrival_lag_by_sender(raw: DataFrame, senders: DataFrame) -> DataFrame:
@@ -14,10 +15,10 @@ def file_arrival_lag_by_sender(raw: DataFrame, senders: DataFrame) -> DataFrame:
     Lines repeated within a file count once, valid or not. Lines whose order
     date cannot be read count in `lines` only. Sender ids are trimmed and
     upper-cased; files without a known sender form a group of their own. Days
-    and months are those of the session's time zone, UTC by default here.
+    and months of landing are those of UTC.
     """
     folder = F.when(F.col("source_file").contains("/"), F.regexp_replace("source_file", "/[^/]*$", "")).otherwise("")
-    landed = F.to_date("received_at")
+    landed = utc_date(F.col("received_at"))
     lines = (
         raw.select("source_file", "row_id", "received_at", "order_date")
         .dropDuplicates(["source_file", "row_id"])

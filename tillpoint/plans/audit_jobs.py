@@ -15,6 +15,8 @@ from tillpoint.operators import reference_tables as RT
 from tillpoint.operators import returns as RE
 from tillpoint.operators.senders import file_arrival_lag_by_sender
 from tillpoint.operators.store import store_lines
+from tillpoint.session import work_path
+from tillpoint.sources.partner_csv import ingest_partner_exports
 from tillpoint.sources.tables import TABLE_NAMES, read_order_lines, read_table
 
 
@@ -105,3 +107,9 @@ def file_arrival_lag_by_sender_job(spark: SparkSession, tables_dir: str) -> Data
     return file_arrival_lag_by_sender(
         read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "file_senders")
     )
+
+
+def partner_export_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_partner_exports(
+        read_table(spark, tables_dir, "partner_exports"), work_path(spark, "partner-quarantine")
+    )

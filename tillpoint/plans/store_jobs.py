@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpoint.operators import customers as C
 from tillpoint.operators import sales as R
 from tillpoint.operators import store as ST
+from tillpoint.operators.handovers import region_manager_handover_gaps
+from tillpoint.operators.pricing import order_line_enrichment
+from tillpoint.operators.restatements import sales_restatement_history
 from tillpoint.plans.sales_store import SalesStore, apply_in_batches, landing_cuts
+from tillpoint.plans.star_schema import StarSchema
 from tillpoint.plans.summary_store import SummaryStore, apply_and_refresh
 from tillpoint.session import work_path
-from tillpoint.sources.tables import read_order_lines
+from tillpoint.sources.tables import read_order_lines, read_table
 
 
 def store_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +124,24 @@ def customer_rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.customer_rfm_scores(store_lines_job(spark, tables_dir))
 
 
+def order_line_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_line_enrichment(store_lines_job(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+
+
+def region_manager_handover_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    managers = read_table(spark, tables_dir, "region_managers")
+    return region_manager_handover_gaps(store_lines_job(spark, tables_dir), managers)
+
+
+def sales_restatement_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_restatement_history(read_order_lines(spark, tables_dir))
+
+
+def star_schema_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the store lines into a fresh star schema; return its fact table."""
+    return StarSchema(spark, work_path(spark, "star")).load(store_lines_job(spark, tables_dir))
+
+
 def line_store_upsert_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """Apply the landed files, oldest first in a few batches, to a fresh stored store; read it back."""
     raw = read_order_lines(spark, tables_dir)
