@@ -20,9 +20,6 @@ MIN_SITES = 8
 # six standard errors of a sketch with 2^12 registers.
 NEAR = 0.1
 SKETCH_BITS = 12
-# A document with more than this share of its characters in boilerplate lines
-# is a copy of a widespread document, not a page that carries boilerplate.
-MOST_OF_TEXT = 0.5
 
 
 def _lines(text: str) -> Column:
@@ -30,13 +27,13 @@ def _lines(text: str) -> Column:
 
 
 def _line_rows(docs: DataFrame, id_col: str, text: str, site: str) -> DataFrame:
-    """(id, site, line key, characters) of every line that has a visible character."""
+    """(id, site, line key) of every line that has a visible character."""
     rows = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(site), F.lit("")).alias("site"),
         F.explode_outer(_lines(text)).alias("line"),
     ).where(F.trim("line") != "")
-    return rows.select("id", "site", F.xxhash64("line").alias("key"), F.length("line").alias("chars"))
+    return rows.select("id", "site", F.xxhash64("line").alias("key"))
 
 
 def widespread_lines(
@@ -70,9 +67,9 @@ def remove_widespread_lines(
 ) -> DataFrame:
     """`docs` with boilerplate lines taken out of `text`, and `removed_lines`, how many went.
 
-    All documents and columns stay. A document that consists mostly of
-    boilerplate lines keeps its text: it is one of many copies, which document
-    deduplication settles without losing the content. Null and empty texts
+    All documents and columns stay. A document without any line of its own keeps
+    its text: it is one of many copies, which document deduplication settles
+    without losing the content. Every other document is cleaned, however short. Null and empty texts
     stay as they are, and blank lines are never removed. Line order is kept.
     An existing column `removed_lines` is replaced. Ids are unique.
     """
@@ -81,15 +78,16 @@ def remove_widespread_lines(
         _line_rows(docs, id_col, text, site)
         .join(spread, "key", "left_semi")
         .groupBy(F.col("id").alias("_line_doc"))
-        .agg(F.collect_set("key").alias("_keys"), F.sum("chars").alias("_chars"), F.count(F.lit(1)).alias("_removed"))
+        .agg(F.collect_set("key").alias("_keys"), F.count(F.lit(1)).alias("_removed"))
     )
     found = staged(found, "lines-to-remove")
     # One row per changed document: the table grows with the corpus, so it is never broadcast.
     marked = docs.drop("removed_lines").join(found.hint("merge"), F.col(id_col) == F.col("_line_doc"), "left")
-    goes = F.col("_removed").isNotNull() & (F.col("_chars") <= MOST_OF_TEXT * F.length(text))
+    visible = F.size(F.filter(_lines(text), lambda line: F.trim(line) != ""))
+    goes = F.col("_removed").isNotNull() & (F.col("_removed") < visible)
     kept = F.array_join(
         F.filter(_lines(text), lambda line: (F.trim(line) == "") | ~F.array_contains("_keys", F.xxhash64(line))), "\n"
     )
     return marked.withColumns(
         {text: F.when(goes, kept).otherwise(F.col(text)), "removed_lines": F.when(goes, F.col("_removed")).otherwise(0)}
-    ).drop("_line_doc", "_keys", "_chars", "_removed")
+    ).drop("_line_doc", "_keys", "_removed")
