@@ -41,12 +41,15 @@ LEAST_WEIGHT = 0.5
 # Counters for finding common shingles; the number is fixed, whatever the corpus.
 SLOTS = 1 << 17
 
-# 16 bands of 4 samples miss a pair of similarity 0.8 twice in 10,000 times.
-BANDS = 16
-ROWS = 4
+# Samples follow the weighted similarity. A pair whose plain similarity is 0.8
+# can have a weighted one of only 0.67: where all that it shares has the least
+# weight, 0.8 * 0.5 / (0.8 * 0.5 + 0.2). 25 bands of 3 samples miss such a pair
+# twice in 10,000 times.
+BANDS = 25
+ROWS = 3
 # Pairs agreeing in fewer samples than this share are not verified: five
-# standard deviations below what a similarity of 0.8 gives.
-LEAST_AGREEMENT = 0.55
+# standard deviations below what a weighted similarity of 0.67 gives.
+LEAST_AGREEMENT = 0.39
 
 # Most central documents of a bucket, which are compared with all others in it.
 HUBS = 3
