@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm import (
     boilerplate_lines,
+    byte_tokens,
     chat_snapshots,
     decontamination,
+    hard_negatives,
     language_model,
     line_quality,
     near_duplicates,
     prefix_forest,
     source_mixing,
+    token_alignment,
     url_rules,
 )
 from tillpoint.llm.secret_ledger import SecretLedger
-from tillpoint.session import work_path
+from tillpoint.session import staged, work_path
 from tillpoint.sources.tables import read_table
 
 
@@ -108,3 +113,50 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their place in a mix that gives small sources more weight."""
     return source_mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = byte_tokens.encode_texts(docs, ranks).drop("text")
+    return byte_tokens.decode_tokens(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document match, and how usual the matches are in the corpus."""
+    docs = read_table(spark, folder, "documents")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = staged(token_alignment.align_tokens(docs, *files), "token-alignment")
+    counts = token_alignment.gathered_counts(token_alignment.count_pairs(aligned))
+    found = token_alignment.summarize_alignment(aligned, counts)
+    return found.select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        F.col("n_groups").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the five nearest positives of every fiftieth embedding.
+
+    Every seventh embedding first moves to the next label, so that labels overlap.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
