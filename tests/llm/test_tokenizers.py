@@ -1,15 +1,17 @@
 """Token ids, their way back, and the alignment of two vocabularies, against plain versions."""
 
+import base64
 import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
+import tokenizers
 
-from tillpoint.llm import token_alignment
-from tillpoint.llm.byte_tokens import SPLIT_PATTERN, decode_tokens, encode_texts, load_tokenizer
+from tillpoint.llm.byte_tokens import SPLIT_PATTERN, decode_tokens, encode_texts
 from tillpoint.llm.token_alignment import align_tokens, common_ends, count_pairs, gathered_counts, summarize_alignment
 
 
@@ -26,12 +28,13 @@ def odd_texts() -> list[str]:
     rng = random.Random(3)
     parts = ["a", "ab", " ", "\n", "'", "s", "re", "l", "17", "é", "日", "-", "\t", "=", "the", "😀", "İ", "▁"]
     texts = ["".join(rng.choices(rng.sample(parts, rng.randint(1, 6)), k=size)) for size in (3, 700, 1100, 5000) * 8]
-    return [*texts, "<|endoftext|> </s>", "x" * 30000, " " * 5000 + "end", "日本語" * 3000, "\u0000́"]
+    return [*texts, "<|endoftext|> </s>", "x" * 30000, " " * 70000 + "end", "日本語" * 3000, "\u0000́"]
 
 
 @pytest.fixture(scope="module")
 def reference():
-    ranks = load_tokenizer(open(RANKS, "rb").read()).ranks
+    with open(RANKS, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -64,12 +67,19 @@ def test_common_ends_are_all_shared_values():
 
 
 def plain_alignment(texts):
-    """Ids and groups of every text, with the ends of both vocabularies compared one by one."""
-    models = [token_alignment._loaded(open(name, "rb").read()) for name in (BYTES, PIECES)]
+    """Ids and groups of every text by the vocabularies' own libraries, comparing ends one by one."""
+    spaced, pieces = tokenizers.Tokenizer.from_file(BYTES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    spaced.encode_special_tokens = True
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(byte): byte for byte in shown}
+    byte_of |= {chr(256 + at): byte for at, byte in enumerate(sorted(set(range(256)) - set(shown)))}
     result = []
     for text in texts:
-        ids = [model.encode([text or ""])[0] for model in models]
-        tokens = [[model.tokens[i] for i in own] for model, own in zip(models, ids)]
+        ids = [spaced.encode(" " + (text or ""), add_special_tokens=False).ids, pieces.encode(text or "")]
+        tokens = [[bytes(byte_of[c] for c in spaced.id_to_token(number)) for number in ids[0]], []]
+        for number in ids[1]:
+            piece = pieces.id_to_piece(number)
+            tokens[1].append(bytes([int(piece[1:-1], 16)]) if pieces.is_byte(number) else piece.replace("▁", " ").encode())
         if not text or any(b"".join(own) != b" " + text.encode() for own in tokens):
             result.append([])
             continue

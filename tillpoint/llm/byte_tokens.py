@@ -1,162 +1,89 @@
 """Byte-level BPE token ids of whole texts, and their bytes back, by a tree of joins.
 
-Splitting a text into words and encoding a word are both done by halves: each
-half is handled as if it stood alone, and neighbours are joined by redoing a
-window around the cut, which grows until nothing outside it can change. Two
-facts tell when that is so:
-
-* Words: the split pattern scans from left to right and looks at most
-  `LOOKAHEAD` characters past a match. Once a match of the window ends where one
-  of the right half began, all later matches are those of the right half.
-* Tokens: ids are the encoding of their bytes exactly if each two neighbours
-  are the encoding of theirs. The first merge across two tokens would depend on
-  these two only, so it would also happen if they stood alone.
-
-The work for a text thus grows with its length, also where one word is very long.
+A text is encoded by halves, each as if it stood alone, down to short leaves.
+Neighbours are joined by encoding a window around their cut anew. The window grows
+until nothing outside it can change: up to a space that follows another character.
+No word of the split pattern goes on past such a place, whatever surrounds it, and
+words are encoded separately. Decoding concatenates the bytes up the same tree.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
-import heapq
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# How the vocabulary's texts are split into words before encoding.
+# How texts are split into words, which are encoded separately. No word has white
+# space after another character; joining relies on it.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-LOOKAHEAD = 2
 
-# Stretches up to these sizes are handled in one go.
-TEXT_LEAF = 1024
-WORD_LEAF = 64
+# Characters of a leaf, and ids of one when decoding.
+LEAF = 2048
+
+# Longer stretches without a place to cut may exhaust the encoder's own splitting.
+LONGEST_STRETCH = 1 << 16
 
 # Results are handed back to Spark in groups of about this many tokens.
 GROUP_TOKENS = 1 << 20
 
 
-def _first_half(size: int) -> int:
-    """The largest power of two below `size`: runs of one character then join without a rest."""
-    return 1 << (size - 1).bit_length() - 1
-
-
 class ByteTokenizer:
     """Encodes texts by a table of byte strings and their ranks, which are also their ids."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self._matches = regex.compile(pattern).findall
-        self._word = functools.lru_cache(maxsize=1 << 18)(self._encode_word)
-        self._is_pair = functools.lru_cache(maxsize=1 << 18)(self._stay_apart)
+    def __init__(self, ranks: dict[bytes, int]):
+        self._leaf = tiktoken.Encoding("leaf", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bytes = {rank: token for token, rank in ranks.items()}
+        self._opens = {rank for token, rank in ranks.items() if token[:1] == b" "}
+        # Tokens that surely end with something other than white space.
+        self._closes = {rank for token, rank in ranks.items() if 0x20 < token[-1] < 0x7F}
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._word, self.words(text))))
+        if len(text) <= LEAF:
+            return self._encode_at_once(text)
+        half = len(text) // 2
+        return self._join(self.encode(text[:half]), self.encode(text[half:]))
+
+    def _encode_at_once(self, text: str) -> list[int]:
+        if len(text) <= LONGEST_STRETCH:
+            return self._leaf.encode_ordinary(text)
+        words = regex.findall(SPLIT_PATTERN, text)
+        return [number for word in words for number in self._leaf._encode_single_piece(word)]
+
+    def _join(self, left: list[int], right: list[int]) -> list[int]:
+        """The ids of two neighbouring texts as one."""
+        first, stop = len(left) - 1, 1
+        while first > 0 and not self._is_cut(left, first):
+            first -= 1
+        while stop < len(right) and not self._is_cut(right, stop):
+            stop += 1
+        window = self.decode(left[first:] + right[:stop]).decode()
+        left[first:] = self._encode_at_once(window)
+        left += right[stop:]
+        return left
+
+    def _is_cut(self, ids: list[int], at: int) -> bool:
+        return ids[at] in self._opens and ids[at - 1] in self._closes
 
     def decode(self, ids: list[int]) -> bytes:
-        """The bytes of all tokens, concatenated up the tree."""
-        if len(ids) <= TEXT_LEAF:
-            return b"".join(map(self.bytes_of.__getitem__, ids))
+        if len(ids) <= LEAF:
+            return b"".join(map(self._bytes.__getitem__, ids))
         half = len(ids) // 2
         return self.decode(ids[:half]) + self.decode(ids[half:])
 
-    def words(self, text: str) -> list[str]:
-        """The matches of the split pattern, which encode separately."""
-        if len(text) <= TEXT_LEAF:
-            return self._matches(text)
-        half = _first_half(len(text))
-        return self._join_words(self.words(text[:half]), self.words(text[half:]))
-
-    def _join_words(self, left: list[str], right: list[str]) -> list[str]:
-        # The last words of the left half may go on, or depend on what follows.
-        after, tail = 0, []
-        while left and after < LOOKAHEAD:
-            tail.append(left.pop())
-            after += len(tail[-1])
-        start, size = "".join(reversed(tail)), 1
-        while True:
-            size = min(2 * size, len(right))
-            ends, at = {}, len(start)
-            for count, word in enumerate(right[:size]):
-                ends[at] = count
-                at += len(word)
-            ends[at] = size
-            window, stop = start + "".join(right[:size]), 0
-            for word in self._matches(window):
-                stop += len(word)
-                left.append(word)
-                if stop in ends and (size == len(right) or len(window) - stop >= LOOKAHEAD):
-                    return left + right[ends[stop] :]
-            # No common end yet: take the window's words back and widen it.
-            while stop:
-                stop -= len(left.pop())
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        return tuple(self.encode_bytes(word.encode("utf-8", "replace")))
-
-    def encode_bytes(self, data: bytes) -> list[int]:
-        """The ids of one word of any length."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        if len(data) <= WORD_LEAF:
-            return self._merge(data)
-        half = _first_half(len(data))
-        return self._join_tokens(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
-
-    def _join_tokens(self, left: list[int], right: list[int]) -> list[int]:
-        size = 1
-        while True:
-            size *= 2
-            first, stop = max(len(left) - size, 0), min(size, len(right))
-            window = self._merge(self.decode(left[first:] + right[:stop]))
-            begins_well = first == 0 or self._is_pair(left[first - 1], window[0])
-            if begins_well and (stop == len(right) or self._is_pair(window[-1], right[stop])):
-                return left[:first] + window + right[stop:]
-
-    def _stay_apart(self, one: int, other: int) -> bool:
-        return self._merge(self.bytes_of[one] + self.bytes_of[other]) == [one, other]
-
-    def _merge(self, data: bytes) -> list[int]:
-        """Join the neighbours of lowest rank, the leftmost first, until no two form a token."""
-        size = len(data)
-        # The part that starts at i ends at stops[i], 0 if it was joined to the one before it.
-        stops, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pairs: list[tuple[int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if stops[at] < size:
-                stop = stops[stops[at]]
-                rank = self.ranks.get(data[at:stop])
-                if rank is not None:
-                    heapq.heappush(pairs, (rank, at, stop))
-
-        for at in range(size):
-            offer(at)
-        while pairs:
-            _, at, stop = heapq.heappop(pairs)
-            middle = stops[at]
-            if middle and middle < size and stops[middle] == stop:
-                stops[at], stops[middle] = stop, 0
-                if stop < size:
-                    before[stop] = at
-                offer(at)
-                if before[at] >= 0:
-                    offer(before[at])
-        return [self.ranks[data[at:stop]] for at, stop in enumerate(stops) if stop]
-
 
 @functools.lru_cache(maxsize=2)
-def load_tokenizer(rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> ByteTokenizer:
+def load_tokenizer(rank_lines: bytes) -> ByteTokenizer:
     """A tokenizer from the content of a rank file: a token in base64 and its rank on each line."""
     fields = (line.split() for line in rank_lines.splitlines() if line.strip())
-    return ByteTokenizer({base64.b64decode(token): int(rank) for token, rank in fields}, pattern)
+    return ByteTokenizer({base64.b64decode(token): int(rank) for token, rank in fields})
 
 
 def _with_column(
@@ -213,7 +140,7 @@ def decode_tokens(docs: DataFrame, rank_file: str, ids: str = "token_ids", out:
         tokenizer = load_tokenizer(rank_lines)
         made, size = [], 0
         for value in arrays:
-            made.append(tokenizer.decode(value.values.to_pylist() if value.is_valid else []))
+            made.append(tokenizer.decode(value.values.to_numpy().tolist() if value.is_valid else []))
             size += len(made[-1])
             if size >= GROUP_TOKENS:
                 yield pa.array(made, pa.binary())

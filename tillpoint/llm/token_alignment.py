@@ -17,7 +17,7 @@ to all tasks.
 from __future__ import annotations
 
 import functools
-import os
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -28,32 +28,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.byte_tokens import ByteTokenizer
+
 # Texts are encoded and aligned in groups of about this many characters.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 
 _SPACE = "▁"
 
 
 class BytePairs:
-    """A byte-level vocabulary in a tokenizer JSON file."""
+    """A byte-level vocabulary in a tokenizer JSON file, whose texts are split in the usual way."""
 
     def __init__(self, content: bytes):
-        from tokenizers import Tokenizer
-
-        # One task uses one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._model = Tokenizer.from_buffer(content)
-        self._model.encode_special_tokens = True
+        parts = json.loads(content)
+        if parts["model"]["type"] != "BPE" or parts["pre_tokenizer"]["type"] != "ByteLevel" or parts["normalizer"]:
+            raise ValueError("the tokenizer file holds no plain byte-level vocabulary")
         byte_of = _bytes_of_characters()
-        entries = self._model.get_vocab(with_added_tokens=True)
-        self.tokens = [b""] * (max(entries.values()) + 1)
-        for entry, number in entries.items():
-            known = all(c in byte_of for c in entry)
-            self.tokens[number] = bytes(byte_of[c] for c in entry) if known else entry.encode()
+        numbers = {bytes(map(byte_of.get, entry)): at for entry, at in parts["model"]["vocab"].items() if set(entry) <= set(byte_of)}
+        merges = (pair if isinstance(pair, list) else pair.split(" ") for pair in parts["model"]["merges"])
+        merged = (bytes(map(byte_of.get, "".join(pair))) for pair in merges)
+        # Earlier merges win, whatever the ids are.
+        ranked = list(dict.fromkeys([*(bytes([byte]) for byte in range(256)), *merged]))
+        self.ids = np.array([numbers[token] for token in ranked])
+        self.tokens = ranked
+        self._encode = ByteTokenizer({token: rank for rank, token in enumerate(ranked)}).encode
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        spaced = [" " + text for text in texts]
-        return [found.ids for found in self._model.encode_batch_fast(spaced, add_special_tokens=False)]
+        """Places in `tokens` and `ids`."""
+        return [self._encode(" " + text) for text in texts]
 
 
 class Pieces:
@@ -63,7 +65,8 @@ class Pieces:
         from sentencepiece import SentencePieceProcessor
 
         self._model = SentencePieceProcessor(model_proto=content)
-        self.tokens = [self._bytes(number) for number in range(self._model.get_piece_size())]
+        self.ids = np.arange(self._model.get_piece_size())
+        self.tokens = [self._bytes(number) for number in self.ids.tolist()]
 
     def _bytes(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
@@ -92,41 +95,43 @@ def common_ends(one: np.ndarray, other: np.ndarray, known: np.ndarray) -> np.nda
 
     `known` is a rising array of shared values; it holds the last of both arrays.
     """
-    low, high = np.concatenate([[0], known[:-1]]), known
-    cuts = [known]
-    while len(low):
-        # Ends strictly inside each stretch.
-        first, stop = np.searchsorted(one, low, side="right"), np.searchsorted(one, high)
-        inside = first < stop
-        low, high, middle = low[inside], high[inside], one[(first[inside] + stop[inside]) // 2]
+    # A stretch lies between two places of `one`, whose values are cuts already.
+    high = np.searchsorted(one, known)
+    low = np.concatenate([[-1], high[:-1]])
+    cuts = [high]
+    while True:
+        inside = high - low > 1
+        low, high = low[inside], high[inside]
+        if not len(low):
+            return one[np.sort(np.concatenate(cuts))]
+        middle = (low + high) // 2
         found = np.full(len(low), -1, dtype=np.int64)
         # First towards the end of the stretch, then, without success, towards its start.
-        for ahead in (True, False):
-            open_ = np.flatnonzero(found < 0)
-            at = middle[open_]
-            while len(open_):
-                if ahead:
-                    there = other[np.searchsorted(other, at)]
-                    back = one[np.searchsorted(one, there)]
-                    within = back < high[open_]
-                else:
-                    there = _at_or_before(other, at)
-                    back = _at_or_before(one, there)
-                    within = back > low[open_]
-                shared = within & (there == back)
-                found[open_[shared]] = there[shared]
-                more = within & ~shared
-                open_, at = open_[more], back[more]
+        for leap in (_at_or_after, _at_or_before):
+            left = np.flatnonzero(found < 0)
+            at = middle[left]
+            while len(left):
+                there = leap(other, one[at])
+                shared = there == one[at]
+                found[left[shared]] = at[shared]
+                left, at = left[~shared], np.searchsorted(one, there[~shared], side="left" if leap is _at_or_after else "right")
+                at -= leap is _at_or_before
+                within = (at > low[left]) & (at < high[left])
+                left, at = left[within], at[within]
         cut = found >= 0
         low, high, found = low[cut], high[cut], found[cut]
         cuts.append(found)
-        low, high = np.concatenate([low, found]), np.concatenate([found, high])
-    return np.sort(np.concatenate(cuts))
+        low, high = np.stack([low, found], axis=1).ravel(), np.stack([found, high], axis=1).ravel()
+
+
+def _at_or_after(ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The smallest end from each value on; the last end is not exceeded."""
+    return ends[np.searchsorted(ends, values)]
 
 
-def _at_or_before(ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _at_or_before(ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The largest end up to each value, 0 where there is none."""
-    place = np.searchsorted(ends, at, side="right") - 1
+    place = np.searchsorted(ends, values, side="right") - 1
     return np.where(place >= 0, ends[place], 0)
 
 
@@ -144,8 +149,9 @@ def _aligned(texts: list[str], models: tuple[BytePairs | Pieces, ...]) -> list[p
     flat, ends, counts = [], [], []
     for model, lists in zip(models, ids):
         kept = [part if ok else [] for part, ok in zip(lists, whole)]
-        flat.append(np.fromiter(chain.from_iterable(kept), np.int64))
-        ends.append(np.cumsum(_lengths(model)[flat[-1]]))
+        places = np.fromiter(chain.from_iterable(kept), np.int64)
+        flat.append(model.ids[places])
+        ends.append(np.cumsum(_lengths(model)[places]))
         counts.append(np.array([len(part) for part in kept]))
     # Every text with tokens ends with a cut.
     last = np.cumsum(counts[0])[counts[0] > 0] - 1
