@@ -1,6 +1,7 @@
 """Token ids, their way back, and the alignment of two vocabularies, against plain versions."""
 
 import base64
+import hashlib
 import os
 import random
 from collections import Counter
@@ -12,7 +13,7 @@ import tiktoken
 import tokenizers
 
 from tillpoint.llm.byte_tokens import SPLIT_PATTERN, decode_tokens, encode_texts
-from tillpoint.llm.token_alignment import align_tokens, common_ends, count_pairs, gathered_counts, summarize_alignment
+from tillpoint.llm.token_alignment import OUTPUTS, align_tokens, common_ends, count_links, rate_links
 
 
 def vocabulary(name: str) -> str:
@@ -100,9 +101,8 @@ def plain_alignment(texts):
 def test_alignment_equals_a_walk_over_both_texts(spark):
     texts = [*odd_texts(), "", None, "The same text.", "The same text.", "Prices rose by 12%, didn't they?"]
     docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, size int")
-    aligned = align_tokens(docs, BYTES, PIECES).cache()
-    counts = gathered_counts(count_pairs(aligned))
-    found = {row.doc_id: row for row in summarize_alignment(aligned, counts).collect()}
+    aligned = align_tokens(docs, BYTES, PIECES, list(OUTPUTS)).cache()
+    found = {row.doc_id: row for row in rate_links(aligned, count_links(aligned)).collect()}
     want = plain_alignment(texts)
     links = Counter((first[-1], second[-1]) for groups in want for first, second in groups)
     highest = Counter()
@@ -113,13 +113,17 @@ def test_alignment_equals_a_walk_over_both_texts(spark):
         row = found[number]
         pairs = [(first[-1], second[-1]) for first, second in groups]
         assert row.groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
-        assert row.n_first == sum(len(first) for first, _ in groups)
-        assert row.n_second == sum(len(second) for _, second in groups)
+        assert row.groups_sha256 == (hashlib.sha256(row.groups.encode()).hexdigest() if groups else "")
+        assert row.first_ids == [number for first, _ in groups for number in first]
+        assert row.second_ids == [number for _, second in groups for number in second]
+        assert row.first_sizes == [len(first) for first, _ in groups]
+        assert row.second_sizes == [len(second) for _, second in groups]
+        assert (row.n_first, row.n_second) == (len(row.first_ids), len(row.second_ids))
         assert row.n_groups == len(groups)
         assert row.n_best == sum(links[pair] == highest[pair[1]] for pair in pairs)
         assert row.count_sum == sum(links[pair] for pair in pairs)
 
 
 def test_alignment_of_no_texts(spark):
-    aligned = align_tokens(spark.createDataFrame([], "doc_id long, text string"), BYTES, PIECES)
-    assert summarize_alignment(aligned, gathered_counts(count_pairs(aligned))).collect() == []
+    aligned = align_tokens(spark.createDataFrame([], "doc_id long, text string"), BYTES, PIECES, ["links"])
+    assert rate_links(aligned, count_links(aligned)).collect() == []

@@ -137,10 +137,9 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens of each document match, and how usual the matches are in the corpus."""
     docs = read_table(spark, folder, "documents")
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    aligned = staged(token_alignment.align_tokens(docs, *files), "token-alignment")
-    counts = token_alignment.gathered_counts(token_alignment.count_pairs(aligned))
-    found = token_alignment.summarize_alignment(aligned, counts)
-    return found.select(
+    outputs = ["n_first", "n_second", "n_groups", "groups_sha256", "links"]
+    aligned = staged(token_alignment.align_tokens(docs, *files, outputs), "token-alignment")
+    return token_alignment.rate_links(aligned, token_alignment.count_links(aligned)).select(
         "doc_id",
         F.col("n_first").alias("n_a"),
         F.col("n_second").alias("n_b"),
@@ -148,7 +147,7 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n_groups").alias("n_links"),
         "n_best",
         "count_sum",
-        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "groups_sha256",
     )
 
 

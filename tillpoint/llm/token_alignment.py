@@ -17,21 +17,25 @@ to all tasks.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillpoint.llm.byte_tokens import ByteTokenizer
 
 # Texts are encoded and aligned in groups of about this many characters.
 GROUP_CHARS = 1 << 18
+# Texts whose links are rated together.
+RATED_ROWS = 500
 
 _SPACE = "▁"
 
@@ -50,7 +54,7 @@ class BytePairs:
         # Earlier merges win, whatever the ids are.
         ranked = list(dict.fromkeys([*(bytes([byte]) for byte in range(256)), *merged]))
         self.ids = np.array([numbers[token] for token in ranked])
-        self.tokens = ranked
+        self.tokens, self.lossless = ranked, True
         self._encode = ByteTokenizer({token: rank for rank, token in enumerate(ranked)}).encode
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -64,7 +68,7 @@ class Pieces:
     def __init__(self, content: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self._model = SentencePieceProcessor(model_proto=content)
+        self._model, self.lossless = SentencePieceProcessor(model_proto=content), False
         self.ids = np.arange(self._model.get_piece_size())
         self.tokens = [self._bytes(number) for number in self.ids.tolist()]
 
@@ -135,54 +139,108 @@ def _at_or_before(ends: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(place >= 0, ends[place], 0)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.astype(np.int32))
-
-
-def _aligned(texts: list[str], models: tuple[BytePairs | Pieces, ...]) -> list[pa.ListArray]:
-    """Ids of both tokenizers, and how many of each lie in each group, per text."""
-    ids = [model.encode(texts) for model in models]
-    whole = []
-    for text, *own in zip(texts, *ids):
-        same = (b"".join(map(model.tokens.__getitem__, part)) for model, part in zip(models, own))
-        whole.append(bool(text) and all(made == b" " + text.encode() for made in same))
-    flat, ends, counts = [], [], []
-    for model, lists in zip(models, ids):
-        kept = [part if ok else [] for part, ok in zip(lists, whole)]
-        places = np.fromiter(chain.from_iterable(kept), np.int64)
-        flat.append(model.ids[places])
-        ends.append(np.cumsum(_lengths(model)[places]))
-        counts.append(np.array([len(part) for part in kept]))
-    # Every text with tokens ends with a cut.
-    last = np.cumsum(counts[0])[counts[0] > 0] - 1
-    if not len(last):
-        return [_lists(np.zeros(0), np.zeros(len(texts)))] * 4
-    text_ends = ends[0][last]
-    cuts = common_ends(ends[0], ends[1], text_ends)
-    groups = np.zeros(len(texts), np.int64)
-    groups[counts[0] > 0] = np.diff(np.searchsorted(cuts, text_ends, side="right"), prepend=0)
-    sizes = [np.diff(np.searchsorted(own, cuts, side="right"), prepend=0) for own in ends]
-    return [_lists(*pair) for pair in zip(flat, counts)] + [_lists(size, groups) for size in sizes]
-
-
 @functools.lru_cache(maxsize=4)
 def _lengths(model: BytePairs | Pieces) -> np.ndarray:
     return np.array([len(token) for token in model.tokens], dtype=np.int64)
 
 
+class Alignment:
+    """Both encodings of a batch of texts, cut into groups where tokens of both end together."""
+
+    def __init__(self, texts: list[str], models: tuple[BytePairs | Pieces, BytePairs | Pieces]):
+        encoded = [model.encode(texts) for model in models]
+        whole = [bool(text) for text in texts]
+        for model, lists in zip(models, encoded):
+            if not model.lossless:
+                pairs = zip(whole, texts, lists)
+                whole = [ok and b"".join(map(model.tokens.__getitem__, own)) == b" " + text.encode() for ok, text, own in pairs]
+        self.ids, self.counts, ends = [], [], []
+        for model, lists in zip(models, encoded):
+            kept = [own if ok else [] for own, ok in zip(lists, whole)]
+            places = np.fromiter(chain.from_iterable(kept), np.int64)
+            self.ids.append(model.ids[places])
+            self.counts.append(np.array([len(own) for own in kept], dtype=np.int64))
+            ends.append(np.cumsum(_lengths(model)[places]))
+        self.groups = np.zeros(len(texts), np.int64)
+        filled = self.counts[0] > 0
+        # Every text with tokens ends with a cut.
+        text_ends = ends[0][np.cumsum(self.counts[0])[filled] - 1]
+        cuts = common_ends(ends[0], ends[1], text_ends) if len(text_ends) else text_ends
+        self.groups[filled] = np.diff(np.searchsorted(cuts, text_ends, side="right"), prepend=0)
+        # How many tokens of each vocabulary come before the end of each group.
+        self.stops = [np.searchsorted(own, cuts, side="right") for own in ends]
+        self.sizes = [np.diff(stops, prepend=0) for stops in self.stops]
+
+    def links(self) -> np.ndarray:
+        first, second = (ids[stops - 1] for ids, stops in zip(self.ids, self.stops))
+        return (first << 32) | second
+
+    def written_groups(self) -> list[str]:
+        """`1,2|7;3|8,9`: per text the ids of all groups, the first vocabulary's before the second's."""
+        (first, second), stops, sizes = self.ids, self.stops, self.sizes
+        first_place = np.arange(len(first)) + np.repeat(stops[1] - sizes[1], sizes[0])
+        second_place = np.arange(len(second)) + np.repeat(stops[0], sizes[1])
+        # Each id stands three times in the table of words, with the marks that may follow it.
+        words = np.empty(len(first) + len(second), np.int64)
+        words[first_place], words[second_place] = 3 * first, 3 * second
+        words[first_place[stops[0] - 1]] += 1
+        words[second_place[stops[1] - 1]] += 2
+        table = _marked_ids(1 << (int(words.max(initial=0)) // 3).bit_length())
+        written = list(map(table.__getitem__, words.tolist()))
+        bounds = np.concatenate([[0], np.cumsum(self.counts[0] + self.counts[1])]).tolist()
+        return ["".join(written[start:stop])[:-1] for start, stop in pairwise(bounds)]
+
+    def digests(self) -> list[str]:
+        return [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in self.written_groups()]
+
+
+@functools.lru_cache(maxsize=1)
+def _marked_ids(size: int) -> list[str]:
+    return [f"{number}{mark}" for number in range(size) for mark in ",|;"]
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
+
+
+_INTS, _LONGS = T.ArrayType(T.IntegerType()), T.ArrayType(T.LongType())
+
+# What an alignment can return for each text.
+OUTPUTS: dict[str, tuple[T.DataType, Callable[[Alignment], pa.Array]]] = {
+    "first_ids": (_INTS, lambda a: _lists(a.ids[0].astype(np.int32), a.counts[0])),
+    "second_ids": (_INTS, lambda a: _lists(a.ids[1].astype(np.int32), a.counts[1])),
+    "first_sizes": (_INTS, lambda a: _lists(a.sizes[0].astype(np.int32), a.groups)),
+    "second_sizes": (_INTS, lambda a: _lists(a.sizes[1].astype(np.int32), a.groups)),
+    "n_first": (T.LongType(), lambda a: pa.array(a.counts[0])),
+    "n_second": (T.LongType(), lambda a: pa.array(a.counts[1])),
+    "n_groups": (T.LongType(), lambda a: pa.array(a.groups)),
+    "links": (_LONGS, lambda a: _lists(a.links(), a.groups)),
+    "groups": (T.StringType(), lambda a: pa.array(a.written_groups(), pa.string())),
+    "groups_sha256": (T.StringType(), lambda a: pa.array(a.digests(), pa.string())),
+}
+
+
 def align_tokens(
-    docs: DataFrame, first_file: str, second_file: str, id_col: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    first_file: str,
+    second_file: str,
+    outputs: Sequence[str] = ("first_ids", "second_ids", "first_sizes", "second_sizes"),
+    id_col: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """(doc_id, first_ids, second_ids, first_sizes, second_sizes): both encodings of each text and their groups.
+    """One row per text with its id and the chosen outputs.
+
+    Group g of a text has the next `first_sizes[g]` of its `first_ids` and the next
+    `second_sizes[g]` of its `second_ids`. `groups` writes this as text, and
+    `groups_sha256` is its digest, empty without tokens. `links` holds for each group
+    the two ids that end it, as first id * 2^32 + second id.
 
-    Group g of a text has the next `first_sizes[g]` ids of the first and
-    `second_sizes[g]` of the second tokenizer. The files hold a byte-level vocabulary
-    (tokenizer JSON) or a piece model each. Strings of special tokens count as plain
-    text. All arrays are empty for texts that are null or empty, or that a
-    tokenizer changes, so that its tokens don't give back the text.
+    The files hold a byte-level vocabulary (tokenizer JSON) or a piece model each.
+    Strings of special tokens count as plain text. There are no tokens for texts that are
+    null or empty, or that a tokenizer changes, so that its tokens don't give back the text.
     """
     contents = [Path(name).read_bytes() for name in (first_file, second_file)]
-    names = ["doc_id", "first_ids", "second_ids", "first_sizes", "second_sizes"]
+    names = ["doc_id", *outputs]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = tuple(map(_loaded, contents))
@@ -193,106 +251,55 @@ def align_tokens(
                 reach = (sizes[row - 1] if row else 0) + GROUP_CHARS
                 stop = max(row + 1, int(np.searchsorted(sizes, reach, side="right")))
                 part = batch.slice(row, stop - row)
-                yield pa.RecordBatch.from_arrays([part.column(0), *_aligned(part.column(1).to_pylist(), models)], names)
+                found = Alignment(part.column(1).to_pylist(), models)
+                yield pa.RecordBatch.from_arrays([part.column(0), *(OUTPUTS[name][1](found) for name in outputs)], names)
                 row = stop
 
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), value.alias("text"), F.length(value).alias("size"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(align, f"doc_id {kind}, " + ", ".join(f"{name} array<int>" for name in names[1:]))
+    fields = [rows.schema["doc_id"], *(T.StructField(name, OUTPUTS[name][0]) for name in outputs)]
+    return rows.mapInArrow(align, T.StructType(fields))
 
 
 @dataclass(frozen=True)
-class PairCounts:
-    """Pairs of ids that end together, as sorted numbers, with their counts and each second id's highest."""
+class LinkCounts:
+    """All links of a corpus in rising order, with their counts and the highest count of their second id."""
 
-    pairs: np.ndarray
+    links: np.ndarray
     counts: np.ndarray
     highest: np.ndarray
 
 
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists, and where each list begins and ends."""
-    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    return lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes)])
-
-
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of ids that closes each group, as one number, and the bounds of each text's groups."""
-    first, second, first_sizes, second_sizes = (_flat(batch.column(name)) for name in batch.schema.names[-4:])
-    last = [ids[np.cumsum(sizes) - 1] for ids, sizes in ((first[0], first_sizes[0]), (second[0], second_sizes[0]))]
-    return (last[0] << 32) | last[1], first_sizes[1]
-
-
-def count_pairs(aligned: DataFrame) -> DataFrame:
-    """(first_id, second_id, links): how often two ids end together over all aligned texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, counts = np.unique(_links(batch)[0], return_counts=True)
-            columns = [pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["first_id", "second_id", "links"])
-
-    rows = aligned.drop("doc_id").mapInArrow(count, "first_id int, second_id int, links long")
-    return rows.groupBy("first_id", "second_id").agg(F.sum("links").alias("links"))
-
-
-def gathered_counts(counts: DataFrame) -> PairCounts:
-    """The result of `count_pairs` in memory; the two vocabularies bound its size."""
-    table = counts.toArrow()
-    first, second, links = (table[name].to_numpy().astype(np.int64) for name in ("first_id", "second_id", "links"))
+def count_links(aligned: DataFrame) -> LinkCounts:
+    """How often each pair of ids is linked over all texts of `aligned`, which has the column `links`."""
+    table = aligned.select(F.explode("links").alias("link")).groupBy("link").count().orderBy("link").toArrow()
+    links, counts = table["link"].to_numpy(), table["count"].to_numpy()
+    second = links & 0xFFFFFFFF
     best = np.zeros(second.max(initial=0) + 1, np.int64)
-    np.maximum.at(best, second, links)
-    order = np.argsort((first << 32) | second)
-    return PairCounts(((first << 32) | second)[order], links[order], best[second][order])
-
-
-def _digest_text(batch: pa.RecordBatch) -> list[str]:
-    """`1,2|7;3|8,9`: per text the ids of all groups, the first tokenizer's before the second's."""
-    first, second, first_sizes, second_sizes = (_flat(batch.column(name)) for name in batch.schema.names[-4:])
-    first_ends, second_ends = np.cumsum(first_sizes[0]), np.cumsum(second_sizes[0])
-    # Each id's place when groups are written one after the other.
-    first_place = np.arange(len(first[0])) + np.repeat(second_ends - second_sizes[0], first_sizes[0])
-    second_place = np.arange(len(second[0])) + np.repeat(first_ends, second_sizes[0])
-    ids = np.empty(len(first[0]) + len(second[0]), np.int64)
-    ids[first_place], ids[second_place] = first[0], second[0]
-    marks = np.zeros(len(ids), np.int64)
-    marks[first_place[first_ends - 1]], marks[second_place[second_ends - 1]] = 1, 2
-    written = _written_ids(int(ids.max(initial=0)) + 1)
-    words = list(map(written.__getitem__, (3 * ids + marks).tolist()))
-    bounds = first[1] + second[1]
-    return ["".join(words[start:stop])[:-1] for start, stop in zip(bounds[:-1], bounds[1:])]
-
-
-@functools.lru_cache(maxsize=1)
-def _all_written_ids(size: int) -> list[str]:
-    return [f"{number}{mark}" for number in range(size) for mark in ",|;"]
-
-
-def _written_ids(size: int) -> list[str]:
-    """Each id with each of the three marks that may follow it."""
-    return _all_written_ids(1 << (size - 1).bit_length())
+    np.maximum.at(best, second, counts)
+    return LinkCounts(links, counts, best[second])
 
 
-def summarize_alignment(aligned: DataFrame, counts: PairCounts) -> DataFrame:
-    """One row per text: its groups in writing, the number of links, and how usual these are.
+def rate_links(aligned: DataFrame, counts: LinkCounts) -> DataFrame:
+    """`aligned` with two columns in place of `links`, which tell how usual these are.
 
-    `n_best` counts links whose pair is the most frequent of its second id, ties
-    included; `count_sum` adds up the corpus-wide counts of all links.
+    `n_best` counts links that are the most frequent of their second id, ties
+    included; `count_sum` adds up the counts of all links.
     """
-    names = ["doc_id", "n_first", "n_second", "n_groups", "n_best", "count_sum", "groups"]
+    kept = [name for name in aligned.columns if name != "links"]
+    names = [*kept, "n_best", "count_sum"]
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, bounds = _links(batch)
-            place = np.searchsorted(counts.pairs, pairs)
-            totals = [np.concatenate([[0], np.cumsum(counts.counts[place] == counts.highest[place])])]
-            totals.append(np.concatenate([[0], np.cumsum(counts.counts[place])]))
-            sizes = [np.diff(_flat(batch.column(name))[1]) for name in ("first_ids", "second_ids")]
-            numbers = [*sizes, np.diff(bounds), *(total[bounds[1:]] - total[bounds[:-1]] for total in totals)]
-            texts = pa.array(_digest_text(batch), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), texts], names)
-
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    longs = ", ".join(f"{name} long" for name in names[1:-1])
-    return aligned.mapInArrow(describe, f"doc_id {kind}, {longs}, groups string")
+            for row in range(0, len(batch), RATED_ROWS):
+                part = batch.slice(row, RATED_ROWS)
+                links = part.column("links")
+                bounds = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False))])
+                place = np.searchsorted(counts.links, links.flatten().to_numpy())
+                found = counts.counts[place]
+                totals = (np.concatenate([[0], np.cumsum(own)]) for own in (found == counts.highest[place], found))
+                numbers = [pa.array(total[bounds[1:]] - total[bounds[:-1]]) for total in totals]
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *numbers], names)
+
+    fields = [*(aligned.schema[name] for name in kept), *(T.StructField(name, T.LongType()) for name in names[-2:])]
+    return aligned.mapInArrow(rate, T.StructType(fields))
