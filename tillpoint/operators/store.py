@@ -78,12 +78,13 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 
 def line_validation(raw: DataFrame) -> DataFrame:
-    """Quarantine rows: every landed line with at least one fault, repeats kept."""
-    return (
-        with_faults(raw)
-        .where(F.size("faults") > 0)
-        .select(F.col("row_id").alias("row_id_text"), "source_file", "received_at", "faults")
-    )
+    """What is wrong with every landed line that has a fault."""
+    return fault_report(with_faults(raw).where(F.size("faults") > 0))
+
+
+def fault_report(quarantine: DataFrame) -> DataFrame:
+    """Where each quarantined line came from and its faults, repeats kept."""
+    return quarantine.select(F.col("row_id").alias("row_id_text"), "source_file", "received_at", "faults")
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:

@@ -26,7 +26,14 @@ def store_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.line_validation(read_order_lines(spark, tables_dir))
+    """Write all faulty lines to a fresh quarantine table; report them from there."""
+    return validate_lines(SalesStore(spark, work_path(spark, "store")), read_order_lines(spark, tables_dir))
+
+
+def validate_lines(store: SalesStore, landed: DataFrame) -> DataFrame:
+    """Set the faulty lines aside in the store's quarantine and return what is wrong with each."""
+    store.set_aside_faulty(landed, batch=1)
+    return ST.fault_report(store.quarantine())
 
 
 def exact_duplicate_removal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
