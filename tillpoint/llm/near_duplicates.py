@@ -9,10 +9,12 @@
    a probability equal to their weighted Jaccard similarity.
 3. Samples are banded. Within a bucket, the most central documents are
    compared with all others, which joins most of a group of copies.
-4. Where a bucket still spans several classes, the documents outside its largest
-   class are strays. Blocks of strays meet blocks of the bucket's documents, each
-   pair of blocks in one task of bounded size. Every pair of a bucket is thus
-   either compared or already in one class, and no table lists all pairs.
+4. Where a bucket still spans several classes, shingles that only one of the
+   documents has are counted. A document with too many of them can't be similar to any
+   other and is left out. Of the rest, those outside the bucket's largest class are
+   strays. Blocks of strays meet blocks of the documents that they may still
+   resemble, each pair of blocks in one task of bounded size. Every pair of a bucket is
+   thus compared, ruled out or already in one class, and no table lists all pairs.
 5. All comparisons are exact, on whole texts.
 """
 
@@ -55,11 +57,13 @@ LEAST_AGREEMENT = 0.39
 HUBS = 3
 # Strays and other documents that are compared in one task. A text is sent once
 # for each block of strays that it may resemble.
-STRAYS = 64
-OTHERS = 128
+STRAYS = 128
+OTHERS = 256
 
 _LEVELS = 1 << 16
 _BUCKET = ["band", "key"]
+# The tier of documents that have no shingle alone.
+_ANY_REACH = 60
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -256,14 +260,39 @@ def _split(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [hashes[bounds[i] : bounds[i + 1]] for i in range(len(bounds) - 1)]
 
 
-def _stray_blocks(entries: DataFrame) -> DataFrame:
-    """(home, part, chunk, stray, id, class): which documents to compare in which task.
+def _reaches(ids: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(id, alone, reach) for documents with shingles that no other of them has.
 
-    `entries` are bucket entries (band, key, id, class). In each bucket that
-    spans several classes, the documents outside the largest one are strays.
-    Strays near the same class (`home`) are dealt into parts, and all documents
-    that share a bucket with a stray of a part are dealt into chunks of it.
+    `alone` counts these shingles. Two documents share at most size - alone of
+    them, and together have at least size + the other's alone. So only a document with up
+    to `reach` shingles alone can be similar; below 0 there is none. The bound
+    for weighted similarity is never wider, as shingles of a single document weigh most.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, words, bounds in hashed_words(batch.column(1)):
+                at, hashes, counts = _distinct(*shingles(words, bounds, SHINGLE_WORDS))
+                size = np.bincount(at, counts, len(bounds) - 1).astype(np.int64)
+                owners = batch.column(0).to_numpy()[row + at]
+                columns = [hashes.view(np.int64), owners, counts, size[at]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "n", "size"])
+
+    rows = texts.join(ids.hint("merge"), "id", "left_semi").select("id", "text")
+    single = (
+        rows.mapInArrow(count, "shingle long, id long, n long, size long")
+        .groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("id", "n", "size")).alias("only"))
+        .where(F.col("documents") == 1)
+        .select("only.*")
+    )
+    reach = F.floor((F.col("size") - F.col("alone")) / threshold - F.col("size") + 1e-6)
+    found = single.groupBy("id").agg(F.sum("n").alias("alone"), F.max("size").alias("size"))
+    return found.select("id", "alone", reach.alias("reach"))
+
+
+def _spanning(entries: DataFrame) -> DataFrame:
+    """The entries of buckets with several classes, with the largest class of each."""
     main = (
         entries.groupBy(*_BUCKET, "class")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -274,25 +303,41 @@ def _stray_blocks(entries: DataFrame) -> DataFrame:
     )
     # Counts are written before they are joined, so that the join shuffles both
     # sides itself and Spark can split the rows of a large bucket.
-    opened = staged(entries.join(staged(main, "near-duplicate-main"), _BUCKET), "near-duplicate-open")
+    return entries.join(staged(main, "near-duplicate-main"), _BUCKET)
+
+
+def _stray_blocks(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(home, tier, part, chunk, stray, id, class): which documents to compare in which task.
+
+    `entries` are bucket entries (band, key, id, class). In each bucket that
+    spans several classes, the documents outside the largest one are strays.
+    Strays near the same class (`home`) and of similar reach (`tier`) are dealt into
+    parts, and the documents within reach that share a bucket with a stray of a
+    part are dealt into chunks of it.
+    """
+    spanning = staged(_spanning(entries).drop("main"), "near-duplicate-spanning")
+    reaches = staged(_reaches(spanning.select("id").distinct(), texts, threshold), "near-duplicate-reaches")
+    # Without shingles of its own a document may resemble any other.
+    within = spanning.join(reaches, "id", "left").fillna({"alone": 0}).where(F.coalesce(F.col("reach") >= 0, F.lit(True)))
+    tier = F.when(F.col("reach").isNotNull(), F.floor(F.log2(F.col("reach") + 1))).otherwise(_ANY_REACH)
+    within = staged(within.select(*spanning.columns, "alone", tier.cast("int").alias("tier")), "near-duplicate-within")
+    opened = staged(_spanning(within), "near-duplicate-open")
     strays = opened.where(F.col("class") != F.col("main"))
-    homes = strays.groupBy("id", "class").agg(F.min("main").alias("home"))
+    homes = strays.groupBy("id", "class", "tier").agg(F.min("main").alias("home"))
     parts = staged(
-        homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / STRAYS).alias("parts")), "near-duplicate-parts"
+        homes.groupBy("home", "tier").agg(F.ceil(F.count(F.lit(1)) / STRAYS).alias("parts")), "near-duplicate-parts"
     )
-    placed = staged(
-        homes.join(parts, "home").select("id", "class", "home", F.pmod(F.xxhash64("id"), "parts").alias("part")),
-        "near-duplicate-strays",
-    )
-    block = ["home", "part"]
+    part = F.pmod(F.xxhash64("id"), "parts").alias("part")
+    placed = staged(homes.join(parts, ["home", "tier"]).select("id", "class", "home", "tier", part), "near-duplicate-strays")
+    block = ["home", "tier", "part"]
     reached = staged(
         strays.select("id", *_BUCKET).join(placed.select("id", *block), "id").select(*block, *_BUCKET).distinct(),
         "near-duplicate-reached",
     )
-    others = staged(
-        opened.select("id", "class", *_BUCKET).join(reached, _BUCKET).select(*block, "id", "class").distinct(),
-        "near-duplicate-others",
-    )
+    met = opened.select("id", "class", "alone", *[F.col(name).alias(f"own_{name}") for name in _BUCKET])
+    same = [F.col(f"own_{name}") == F.col(name) for name in _BUCKET]
+    near = met.join(reached, [*same, F.col("alone") < F.pow(F.lit(2), F.col("tier") + 1)])
+    others = staged(near.select(*block, "id", "class").distinct(), "near-duplicate-others")
     chunks = staged(
         others.groupBy(*block).agg(F.ceil(F.count(F.lit(1)) / OTHERS).alias("chunks")), "near-duplicate-chunks"
     )
@@ -336,7 +381,7 @@ def _links_of_strays(blocks: DataFrame, texts: DataFrame, common, threshold: flo
 
     # The ids grow with the corpus, so they are never broadcast.
     rows = blocks.hint("merge").join(texts, "id")
-    return rows.groupBy("home", "part", "chunk").applyInArrow(compare, "a long, b long")
+    return rows.groupBy("home", "tier", "part", "chunk").applyInArrow(compare, "a long, b long")
 
 
 def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, threshold: float) -> DataFrame:
@@ -389,7 +434,7 @@ def _links(docs: DataFrame, heads: DataFrame, id_col: str, text: str, common, th
         .join(classes, "id", "left")
         .select("id", *_BUCKET, F.coalesce("component", "id").alias("class"))
     )
-    strays = _links_of_strays(_stray_blocks(rest), texts, common, threshold)
+    strays = _links_of_strays(_stray_blocks(rest, texts, threshold), texts, common, threshold)
     return found.union(staged(strays, "near-duplicate-stray-links"))
 
 
