@@ -4,6 +4,10 @@ The number of distinct sites per line is estimated with HyperLogLog sketches,
 which merge by aggregation, so a line on every page of the corpus costs one
 small sketch per task. Lines whose estimate lies near the limit are then
 counted exactly.
+
+An article that many sites carry is not boilerplate. Its lines always stand beside the
+same text, whereas a notice stands beside other text on each site. So the
+longest other line of each document is counted in the same way as its site.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from tillpoint.session import staged
 
 
-# A line on at least this many sites is boilerplate.
+# A line on at least this many sites, beside as many different texts, is boilerplate.
 MIN_SITES = 8
 # Estimates within this share of the limit are replaced by exact counts: over
 # six standard errors of a sketch with 2^12 registers.
@@ -27,39 +31,44 @@ def _lines(text: str) -> Column:
 
 
 def _line_rows(docs: DataFrame, id_col: str, text: str, site: str) -> DataFrame:
-    """(id, site, line key) of every line that has a visible character."""
-    rows = docs.select(
+    """(id, site, key, beside) of every line that has a visible character.
+
+    `key` is the line's hash and `beside` that of the longest other line, null if there is none.
+    """
+    visible = F.filter(_lines(text), lambda line: F.trim(line) != "")
+    sized = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(site), F.lit("")).alias("site"),
-        F.explode_outer(_lines(text)).alias("line"),
-    ).where(F.trim("line") != "")
-    return rows.select("id", "site", F.xxhash64("line").alias("key"))
+        F.transform(visible, lambda line: F.struct(F.length(line).alias("size"), F.xxhash64(line).alias("key"))).alias("lines"),
+    ).withColumn("longest", F.array_max("lines"))
+    second = F.array_max(F.filter("lines", lambda line: line.key != F.col("longest.key")))
+    rows = sized.select("id", "site", "longest.key", second.key.alias("second"), F.explode("lines.key").alias("line"))
+    beside = F.when(F.col("line") == F.col("key"), F.col("second")).otherwise(F.col("key"))
+    return rows.select("id", "site", F.col("line").alias("key"), beside.alias("beside"))
 
 
 def widespread_lines(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", site: str = "source", min_sites: int = MIN_SITES
 ) -> DataFrame:
-    """(key, sites) of the lines found on at least `min_sites` distinct sites.
+    """(key, sites) of the lines found on at least `min_sites` distinct sites, beside as many different texts.
 
     `key` is the line's xxhash64. Documents without a site count as one site of
     their own. `sites` is exact near the limit and estimated beyond.
     """
     lines = _line_rows(docs, id_col, text, site)
-    spread = lines.groupBy("key").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-    likely = staged(
-        spread.select("key", F.hll_sketch_estimate("sketch").alias("sites")).where(
-            F.col("sites") >= min_sites * (1 - NEAR)
-        ),
-        "line-spread",
-    )
-    near = F.col("sites") <= min_sites * (1 + NEAR)
+    counted = ["site", "beside"]
+    sketches = [F.hll_sketch_agg(name, F.lit(SKETCH_BITS)).alias(name) for name in counted]
+    estimates = lines.groupBy("key").agg(*sketches).select("key", *[F.hll_sketch_estimate(name).alias(name) for name in counted])
+    fewest = F.least(*counted)
+    likely = staged(estimates.where(fewest >= min_sites * (1 - NEAR)), "line-spread")
+    near = fewest <= min_sites * (1 + NEAR)
     exact = (
         lines.join(likely.where(near).select("key"), "key", "left_semi")
         .groupBy("key")
-        .agg(F.countDistinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
+        .agg(*[F.countDistinct(name).alias(name) for name in counted])
+        .where(fewest >= min_sites)
     )
-    return likely.where(~near).union(exact)
+    return likely.where(~near).union(exact).select("key", F.col("site").alias("sites"))
 
 
 def remove_widespread_lines(
@@ -82,12 +91,13 @@ def remove_widespread_lines(
     )
     found = staged(found, "lines-to-remove")
     # One row per changed document: the table grows with the corpus, so it is never broadcast.
-    marked = docs.drop("removed_lines").join(found.hint("merge"), F.col(id_col) == F.col("_line_doc"), "left")
+    rest = docs.drop("removed_lines")
+    marked = rest.join(found.hint("merge"), rest[id_col] == found["_line_doc"], "left")
     visible = F.size(F.filter(_lines(text), lambda line: F.trim(line) != ""))
-    goes = F.col("_removed").isNotNull() & (F.col("_removed") < visible)
+    goes = found["_removed"].isNotNull() & (found["_removed"] < visible)
     kept = F.array_join(
-        F.filter(_lines(text), lambda line: (F.trim(line) == "") | ~F.array_contains("_keys", F.xxhash64(line))), "\n"
+        F.filter(_lines(text), lambda line: (F.trim(line) == "") | ~F.array_contains(found["_keys"], F.xxhash64(line))), "\n"
     )
-    return marked.withColumns(
-        {text: F.when(goes, kept).otherwise(F.col(text)), "removed_lines": F.when(goes, F.col("_removed")).otherwise(0)}
-    ).drop("_line_doc", "_keys", "_removed")
+    cleaned = F.when(goes, kept).otherwise(rest[text]).alias(text)
+    columns = [cleaned if name == text else rest[name] for name in rest.columns]
+    return marked.select(*columns, F.when(goes, found["_removed"]).otherwise(0).alias("removed_lines"))
