@@ -5,7 +5,7 @@ import pytest
 
 from tillpoint.llm.chat_snapshots import render_maximal
 from tillpoint.llm.prefix_forest import nearest_neighbours
-from tillpoint.llm.source_mixing import earliest_deadline_cycle, mix_sources, schedule, slot_shares
+from tillpoint.llm.source_mixing import earliest_deadline_slots, mix_sources
 from tillpoint.llm.url_rules import UrlRule, judge_urls
 
 
@@ -67,23 +67,41 @@ def test_longest_rule_decides(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == list(urls.values())
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    shares = slot_shares({"a": 0.55, "b": 0.3, "c": 0.149, "d": 0.001}, 1000)
-    slots = earliest_deadline_cycle(shares)
-    assert sum(shares.values()) == 1000
-    for name, own in slots.items():
-        served = np.searchsorted(own, np.arange(1001))
-        assert np.abs(served - np.arange(1001) * shares[name] / 1000).max() < 1
+@pytest.mark.parametrize(
+    ("blocks", "weights"),
+    [
+        ([11000, 6000, 2980, 20], [0.55, 0.3, 0.149, 0.001]),
+        ([9000, 40, 1, 7000, 300], [0.2, 0.2, 0.1, 0.3, 0.2]),
+        ([500] * 30, (np.arange(30) + 1) ** 0.7),
+    ],
+)
+def test_every_source_stays_within_a_block_of_its_target(blocks, weights):
+    blocks, weights = np.array(blocks), np.array(weights, dtype=float)
+    slots = earliest_deadline_slots(blocks, weights).sort_values("slot")
+    assert slots["slot"].tolist() == list(range(blocks.sum()))
+    read, target = np.zeros(len(blocks)), np.zeros(len(blocks))
+    for source, block in zip(slots["source"], slots["block"]):
+        assert block == read[source]
+        read[source] += 1
+        # Targets grow by weight; what a source can't take any more goes to the others.
+        rest = 1.0
+        while rest > 1e-12:
+            left = blocks - target > 1e-9
+            if not left.any():
+                break
+            pace = np.where(left, weights, 0) / weights[left].sum()
+            step = min(rest, ((blocks - target)[left] / pace[left]).min())
+            target += pace * step
+            rest -= step
+        assert np.abs(read - target).max() < 1 + 1e-6
 
 
-def test_schedule_places_every_block_once(spark):
-    blocks = {"a": 2300, "b": 40, "c": 0, "d": 700}
-    phases = schedule(blocks, dict.fromkeys(blocks, 1.0))
-    placed = {name: sum(phase.blocks.get(name, 0) for phase in phases) for name in blocks}
-    assert placed == blocks
+def test_every_document_has_a_place_in_a_slot_of_its_source(spark):
     rows = [(i, "x" * (i % 7 * 30_000) if i % 5 else None, [None, "a", "b"][i % 3]) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = docs.selectExpr("*", "'x' _mix_id", "'y' _source", "'z' mix_slot")
     mixed = mix_sources(docs, {"a": 3, "b": 1}).collect()
+    assert {(r._mix_id, r._source) for r in mixed} == {("x", "y")}
     assert sorted(r.doc_id for r in mixed) == list(range(60))
     owners = {}
     for r in mixed:

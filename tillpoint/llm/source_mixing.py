@@ -1,19 +1,24 @@
 """Interleave documents of several sources by target weights.
 
-Each source is cut into blocks of equal text volume. Its n-th block may start
-no earlier than the slot n / weight and must be done by (n + 1) / weight. Taking
-the released block with the earliest deadline for every slot keeps each source
-within one block of its target at all times (Baruah et al., "Proportionate
-Progress", 1996). The schedule repeats, so only one cycle is computed; blocks
-and documents then look up their slots.
+Each source is cut into blocks of equal text volume. If all sources could be read at
+once, each at its weight, a block would be read from one moment to another:
+its release time and its deadline. One block is read per slot, always the one
+with the earliest deadline of those released. That keeps every source within less than
+one block of its target at all times (Baruah et al., "Proportionate Progress",
+1996). When a source runs out, the others share its part by weight.
+
+Only the number and weight of blocks per source are needed to schedule them, so
+this is done in one place; the number of blocks is bounded. Documents then look
+up the slots of their blocks.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
-from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,67 +26,37 @@ from tillpoint.operators.ordered import cumulative_sum
 from tillpoint.session import staged
 
 BLOCK_CHARS = 100_000
-# Weights are rounded to multiples of 1 / CYCLE.
-CYCLE = 1000
+# Blocks grow with a very large corpus, so that there are about this many, and one per source, at most.
+MOST_BLOCKS = 1_000_000
 # Default weights are source sizes to this power, which favours small sources.
 TEMPERING = 0.7
 
 
-@dataclass(frozen=True)
-class Phase:
-    """A stretch of the schedule during which the same sources have blocks left."""
-
-    start: int
-    cycle: int
-    slots: dict[str, list[int]]
-    first_block: dict[str, int]
-    blocks: dict[str, int]
-
-
-def slot_shares(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Slots per cycle in proportion to the weights: at least one each, `cycle` in total."""
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {name: spare * weight / total for name, weight in weights.items()}
-    shares = {name: 1 + int(value) for name, value in exact.items()}
-    by_rest = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name))
-    for name in by_rest[: cycle - sum(shares.values())]:
-        shares[name] += 1
-    return shares
-
-
-def earliest_deadline_cycle(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one cycle of as many slots as all shares together."""
-    cycle = sum(shares.values())
-    releases: dict[int, list[tuple[int, str]]] = {}
-    for name, share in shares.items():
-        for block in range(share):
-            deadline = -(-(block + 1) * cycle // share)
-            releases.setdefault(block * cycle // share, []).append((deadline, name))
-    slots: dict[str, list[int]] = {name: [] for name in shares}
-    ready: list[tuple[int, str]] = []
-    for slot in range(cycle):
-        for job in releases.get(slot, []):
-            heapq.heappush(ready, job)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[Phase]:
-    """Phases that place every block; when a source runs out, the others share its slots by weight."""
-    left, phases, start = {name: n for name, n in blocks.items() if n > 0}, [], 0
-    while left:
-        shares = slot_shares({name: weights[name] for name in left}, max(CYCLE, 4 * len(left)))
-        cycle = sum(shares.values())
-        slots = earliest_deadline_cycle(shares)
-        ends = {name: (n - 1) // shares[name] * cycle + slots[name][(n - 1) % shares[name]] + 1 for name, n in left.items()}
-        length = min(ends.values())
-        whole, rest = divmod(length, cycle)
-        used = {name: whole * shares[name] + sum(slot < rest for slot in slots[name]) for name in left}
-        phases.append(Phase(start, cycle, slots, {name: blocks[name] - left[name] for name in left}, used))
-        left = {name: n - used[name] for name, n in left.items() if n > used[name]}
-        start += length
-    return phases
+def earliest_deadline_slots(blocks: np.ndarray, weights: np.ndarray) -> pd.DataFrame:
+    """(source, block, slot) for every block of sources that have `blocks` blocks and `weights` each."""
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    block = np.arange(len(source)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    # With all sources read at once at speeds `weights`, this is when each ends,
+    # and how many blocks have been read by then.
+    order = np.argsort(blocks / weights, kind="stable")
+    ends = (blocks / weights)[order]
+    read = np.cumsum(blocks[order]) + ends * (weights.sum() - np.cumsum(weights[order]))
+    ends, read = np.append(0.0, ends), np.append(0.0, read)
+    # Rounding must not move a time that is a whole number.
+    release = np.floor(np.interp(block / weights[source], ends, read) + 1e-6)
+    deadline = np.ceil(np.interp((block + 1) / weights[source], ends, read) - 1e-6)
+
+    waiting = np.lexsort((source, deadline, release)).tolist()
+    waiting.reverse()
+    released, due = release.tolist(), deadline.tolist()
+    ready: list[tuple[float, int]] = []
+    slots = np.empty(len(source), np.int64)
+    for slot in range(len(source)):
+        while waiting and (released[waiting[-1]] <= slot or not ready):
+            job = waiting.pop()
+            heapq.heappush(ready, (due[job], job))
+        slots[heapq.heappop(ready)[1]] = slot
+    return pd.DataFrame({"source": source, "block": block, "slot": slots})
 
 
 def mix_sources(
@@ -108,37 +83,29 @@ def mix_sources(
         (F.coalesce(F.length(text), F.lit(0)) + 1).cast("long").alias("_size"),
         F.xxhash64(id_col).alias("mix_place"),
     )
-    through = cumulative_sum(sized, "_size", [F.col("mix_place"), F.col("_mix_id")], groups=["_source"], out="_through")
-    block = F.floor((F.col("_through") - F.col("_size")) / BLOCK_CHARS)
-    placed = staged(through.withColumn("_block", block).drop("_through"), "source-blocks")
-    totals = placed.groupBy("_source").agg(F.max("_block").alias("last"), F.sum("_size").alias("size")).collect()
-    if weights is None:
-        weights = {row["_source"]: row["size"] ** TEMPERING for row in totals}
-    least = min(weights.values(), default=1.0)
-    phases = schedule(
-        {row["_source"]: row["last"] + 1 for row in totals},
-        {row["_source"]: weights.get(row["_source"], least) for row in totals},
+    through = staged(
+        cumulative_sum(sized, "_size", [F.col("mix_place"), F.col("_mix_id")], groups=["_source"], out="_through"),
+        "source-texts",
     )
-    runs, cycles = [], []
-    for number, phase in enumerate(phases):
-        for name, slots in phase.slots.items():
-            first = phase.first_block[name]
-            runs.append((number, name, first, first + phase.blocks[name], phase.start, phase.cycle, len(slots)))
-            cycles += [(number, name, turn, slot) for turn, slot in enumerate(slots[: phase.blocks[name]])]
-    run_table = spark.createDataFrame(
-        runs, "phase int, _source string, first long, stop long, start long, cycle long, share long"
-    )
-    cycle_table = spark.createDataFrame(cycles, "phase int, _source string, turn long, slot long")
-    in_phase = F.col("_block") - F.col("first")
-    blocks = (
-        placed.select("_source", "_block")
-        .distinct()
-        .join(run_table, "_source")
-        .where((F.col("_block") >= F.col("first")) & (F.col("_block") < F.col("stop")))
-        .withColumns({"turn": F.pmod(in_phase, "share"), "round": F.floor(in_phase / F.col("share"))})
-        .join(cycle_table, ["phase", "_source", "turn"])
-        .select("_source", "_block", (F.col("start") + F.col("round") * F.col("cycle") + F.col("slot")).alias("mix_slot"))
+    # One row per source.
+    totals = through.groupBy("_source").agg(F.sum("_size").alias("size"), F.max(F.col("_through") - F.col("_size")).alias("last"))
+    totals = totals.orderBy("_source").toPandas()
+    if totals.empty:
+        return docs.drop("mix_slot", "mix_place").withColumns({"mix_slot": F.lit(0).cast("long"), "mix_place": F.xxhash64(id_col)})
+    length = max(BLOCK_CHARS, int(totals["size"].sum()) // MOST_BLOCKS)
+    if weights is None:
+        shares = totals["size"].to_numpy(float) ** TEMPERING
+    else:
+        least = min(weights.values(), default=1.0)
+        shares = np.array([float(weights.get(name, least)) for name in totals["_source"]])
+    slots = earliest_deadline_slots(totals["last"].to_numpy() // length + 1, shares)
+    blocks = spark.createDataFrame(
+        pd.DataFrame({"_source": totals["_source"].to_numpy()[slots["source"]], "_block": slots["block"], "mix_slot": slots["slot"]}),
+        "_source string, _block long, mix_slot long",
     )
-    places = placed.join(blocks, ["_source", "_block"]).select("_mix_id", "mix_slot", "mix_place")
+    block = F.floor((F.col("_through") - F.col("_size")) / length)
+    placed = through.withColumn("_block", block).join(blocks, ["_source", "_block"])
+    places = staged(placed.select("_mix_id", "mix_slot", "mix_place"), "mix-places")
     rest = docs.drop("mix_slot", "mix_place")
-    return rest.join(staged(places, "mix-places"), rest[id_col] == F.col("_mix_id")).drop("_mix_id")
+    joined = rest.join(places, rest[id_col] == places["_mix_id"])
+    return joined.select(*[rest[name] for name in rest.columns], places["mix_slot"], places["mix_place"])
