@@ -4,8 +4,8 @@ An item lies inside a document when most of its word shingles occur there.
 Plain MinHash compares whole sets and misses a short item in a long text. Here
 each item keeps only its smallest shingle hashes as a signature, and documents
 are probed for those. Items are grouped by size; every size class has its own
-largest signature hash, so document shingles beyond it are dropped before the
-join. Candidates are verified by exact containment of the item's shingles.
+largest signature hash, and a document shingle is looked up only in classes that
+reach it: in few, where most items are long. Candidates are verified by exact containment of the item's shingles.
 """
 
 from __future__ import annotations
@@ -61,6 +61,18 @@ def _signatures(items: DataFrame) -> DataFrame:
     ).where(F.col("hash").isNotNull())
 
 
+def _probes(texts: DataFrame, limits: dict[int, int]) -> DataFrame:
+    """(doc, hash, size_class): each shingle of `texts`, once for every size class whose largest hash reaches it."""
+    classes = F.array(*[F.struct(F.lit(size), F.lit(top)) for size, top in limits.items()])
+    typed = classes.cast("array<struct<size_class:long,top:long>>")
+    return (
+        _shingled(texts, ["doc"], "text", hashed=True)
+        .select("doc", F.explode_outer("shingles").alias("hash"))
+        .select("doc", "hash", F.explode(F.filter(typed, lambda c: c.top >= F.col("hash"))).alias("reached"))
+        .select("doc", "hash", "reached.size_class")
+    )
+
+
 def contained_items(
     docs: DataFrame,
     items: DataFrame,
@@ -80,15 +92,11 @@ def contained_items(
     tests = staged(items.select(F.col(item_col).alias("item"), F.col(item_text).alias("text")), "benchmark-items")
     signatures = staged(_signatures(tests), "benchmark-signatures")
     # One row per size class, of which there are at most 64.
-    limits = [row.top for row in signatures.groupBy("size_class").agg(F.max("hash").alias("top")).collect()]
+    limits = dict(signatures.groupBy("size_class").agg(F.max("hash")).collect())
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text).alias("text"))
-    probes = (
-        _shingled(texts, ["doc"], "text", hashed=True)
-        .select("doc", F.explode_outer("shingles").alias("hash"))
-        .where(F.col("hash") <= max(limits, default=0))
-    )
     candidates = staged(
-        probes.join(signatures, "hash")
+        _probes(texts, limits)
+        .join(signatures, ["size_class", "hash"])
         .groupBy("doc", "item", "needed")
         .agg(F.countDistinct("hash").alias("found"))
         .where(F.col("found") >= F.col("needed"))
