@@ -63,13 +63,12 @@ def _signatures(items: DataFrame) -> DataFrame:
 
 def _probes(texts: DataFrame, limits: dict[int, int]) -> DataFrame:
     """(doc, hash, size_class): each shingle of `texts`, once for every size class whose largest hash reaches it."""
-    classes = F.array(*[F.struct(F.lit(size), F.lit(top)) for size, top in limits.items()])
-    typed = classes.cast("array<struct<size_class:long,top:long>>")
+    reached = F.array(*[F.when(F.col("hash") <= top, F.lit(size)) for size, top in limits.items()]).cast("array<long>")
     return (
         _shingled(texts, ["doc"], "text", hashed=True)
         .select("doc", F.explode_outer("shingles").alias("hash"))
-        .select("doc", "hash", F.explode(F.filter(typed, lambda c: c.top >= F.col("hash"))).alias("reached"))
-        .select("doc", "hash", "reached.size_class")
+        .select("doc", "hash", F.explode_outer(reached).alias("size_class"))
+        .where(F.col("size_class").isNotNull())
     )
 
 
