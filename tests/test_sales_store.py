@@ -73,6 +73,54 @@ def test_corrected_line_moves_year(spark, scratch_dir, monkeypatch):
     assert [(r.year, r.region, r.total_sales) for r in stored] == [(2021, "East", 12.0)]
 
 
+def stored_files(store):
+    found = {}
+    for folder, _, names in os.walk(store.lines_path):
+        for name in names:
+            if name.endswith(".parquet"):
+                found.setdefault(os.path.relpath(folder, store.lines_path), set()).add(os.path.join(folder, name))
+    return found
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, scratch_dir):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet")
+    store = SalesStore(spark, scratch_dir, range_rows=100)
+    summary = SummaryStore(spark, scratch_dir)
+    # Made-up lines with row ids 0 to 399, in four ranges and two order years.
+    ids = spark.range(400).select(
+        F.col("id").cast("string").alias("row_id"),
+        F.format_string("1/2/%d", 2020 + F.col("id") % 2).alias("order_date"),
+        F.lit("O-1").alias("order_id"), F.lit("C-1").alias("customer_id"), F.lit("East").alias("region"),
+        F.lit("10").alias("sales"), F.lit("1").alias("quantity"), F.lit("a.csv").alias("source_file"),
+        F.to_timestamp(F.lit("2022-01-01 00:00:00")).alias("received_at"),
+    )
+    landed = raw.limit(0).unionByName(ids, allowMissingColumns=True)
+    apply_and_refresh(store, summary, landed)
+    before = stored_files(store)
+    assert set(before) == {f"year={year}/id_range={part}" for year in (2020, 2021) for part in range(4)}
+
+    # Deliberately corrupted files show that the later batch never opens them.
+    untouched = [file for folder, files in before.items() if "year=2021" in folder and "id_range=1" not in folder for file in files]
+    kept = {}
+    for file in untouched:
+        with open(file, "rb") as stored:
+            kept[file] = stored.read()
+        os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))
+        with open(file, "wb") as stored:
+            stored.write(b"no parquet")
+    correction = landed.where("row_id = '120'").withColumns(
+        {"sales": F.lit("25"), "source_file": F.lit("b.csv"), "received_at": F.to_timestamp(F.lit("2022-02-01 00:00:00"))}
+    )
+    apply_and_refresh(store, summary, correction)
+    after = stored_files(store)
+    assert [folder for folder in before if before[folder] != after[folder]] == ["year=2020/id_range=1"]
+    for file, content in kept.items():
+        with open(file, "wb") as stored:
+            stored.write(content)
+    assert {(r.year, r.total_sales, r.lines) for r in summary.rows().collect()} == {(2020, 2015.0, 200), (2021, 2000.0, 200)}
+    assert store.lines().count() == 400
+
+
 def test_incremental_summary_matches_reference(spark):
     folder = data_dir("odd")
     assert_same(J.incremental_summary_refresh_job(spark, folder), duck(folder), ST.STORE_SALES_SUMMARY_SQL)
