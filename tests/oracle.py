@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import functools
+import glob
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-from tillpoint.sources.tables import TABLE_NAMES
-
 
 @functools.lru_cache(maxsize=None)
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -19,10 +18,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con.sql("SET TimeZone = 'UTC'")
     con.sql("SET threads = 2")
     con.sql("SET memory_limit = '2GB'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -121,6 +121,53 @@ def test_a_batch_reads_and_rewrites_only_its_own_partitions(spark, scratch_dir):
     assert store.lines().count() == 400
 
 
+def test_erasure_matches_reference(spark):
+    folder = data_dir("odd")
+    assert_same(J.customer_data_erasure_job(spark, folder), duck(folder), ST.CUSTOMER_DATA_ERASURE_SQL)
+
+
+def test_erased_customers_leave_no_trace_and_stay_erased(spark, scratch_dir):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet")
+    # Made-up people. Line 1 later moves to another year, which hides its first partition; line 3 is faulty.
+    base = {"order_id": "O-1", "order_date": "1/2/2020", "customer_name": "Ann Example", "city": "Exampleton",
+            "postal_code": "00001", "region": "East", "sales": "10", "quantity": "1"}
+    lines = [
+        base | {"row_id": "1", "customer_id": "C-1 "},
+        base | {"row_id": "2", "customer_id": "C-2", "customer_name": "Bob Sample", "order_date": "1/2/2021"},
+        base | {"row_id": "3", "customer_id": "C-1", "sales": "none"},
+    ]
+
+    def landed(rows, file, day):
+        texts = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in rows[0]))
+        stamps = {"source_file": F.lit(file), "received_at": F.to_timestamp(F.lit(day))}
+        return raw.limit(0).unionByName(texts.withColumns(stamps), allowMissingColumns=True)
+
+    store = SalesStore(spark, scratch_dir)
+    store.apply(landed(lines, "a.csv", "2022-01-01"))
+    store.apply(landed([lines[0] | {"order_date": "1/2/2021"}], "b.csv", "2022-01-02"))
+    asked = spark.createDataFrame([("C-1",), (" ",), (None,), ("C-9",), ("C-1 ",)], "customer_id string")
+    store.erase_customers(asked)
+
+    def people(rows):
+        return {(str(r.row_id), r.customer_id, r.customer_name, r.city, r.postal_code) for r in rows.collect()}
+
+    bob = ("2", "C-2", "Bob Sample", "Exampleton", "00001")
+    assert people(store.lines()) == {("1", None, None, None, None), bob}
+    assert people(store.quarantine()) == {("3", None, None, None, None)}
+    everything = spark.read.parquet(store.lines_path).select("customer_name").union(
+        spark.read.parquet(store.quarantine_path).select("customer_name")
+    )
+    assert {r.customer_name for r in everything.collect()} == {None, "Bob Sample"}
+    assert store.lines().agg(F.sum("sales")).first()[0] == 20
+
+    files = stored_files(store)
+    store.erase_customers(asked)
+    assert stored_files(store) == files
+    store.apply(landed([lines[0] | {"sales": "15"}, lines[2] | {"row_id": "4"}], "c.csv", "2022-01-03"))
+    assert people(store.lines()) == {("1", None, None, None, None), bob}
+    assert people(store.quarantine()) == {(i, None, None, None, None) for i in "34"}
+
+
 def test_incremental_summary_matches_reference(spark):
     folder = data_dir("odd")
     assert_same(J.incremental_summary_refresh_job(spark, folder), duck(folder), ST.STORE_SALES_SUMMARY_SQL)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators.ordered import count_strictly_before, cumulative_sum
 from tillpoint.operators.store import STORE_LINES_SQL
-from tillpoint.session import checkpoint_dir
+from tillpoint.session import checkpoint_dir, staged
 
 
 def order_totals(store: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def median_order_value_by_segment(store: DataFrame) -> DataFrame:
     Orders are counted per (segment, value); a running count per segment in
     value order then locates the middle one or two values.
     """
-    orders = order_totals(store)
+    # Read for the means and again for the running counts.
+    orders = staged(order_totals(store).select("segment", "sales"), "order-values")
     stats = orders.groupBy("segment").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("sales").alias("mean_order_value")
     )
@@ -103,16 +104,16 @@ def pareto_customers(store: DataFrame, share: float = 0.8) -> DataFrame:
 
 def customer_rfm_scores(store: DataFrame, bins: int = 5) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to `bins`; equal values score equally."""
-    as_of = store.agg(F.max("order_date")).scalar()
     per_customer = store.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_id").alias("frequency"),
         F.sum(F.col("sales").cast("double")).alias("monetary"),
     )
-    per_customer = per_customer.withColumn("recency_days", F.datediff(as_of, F.col("_last")))
-    # Reused by three rankings and a count: materialise it once in the checkpoint folder.
+    # Reused by three rankings, the last day and a count: materialise it once in the checkpoint folder.
     checkpoint_dir(store.sparkSession)
     per_customer = per_customer.checkpoint()
+    as_of = per_customer.agg(F.max("_last")).scalar()
+    per_customer = per_customer.withColumn("recency_days", F.datediff(as_of, F.col("_last")))
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     scored = count_strictly_before(per_customer, "monetary", out="_m_before")
     scored = count_strictly_before(scored, "frequency", out="_f_before")

@@ -236,6 +236,20 @@ FROM (
 ) WHERE rn = 1
 """
 
+# Store lines without the personal data of customers who asked for its erasure.
+CUSTOMER_DATA_ERASURE_SQL = f"""
+SELECT * EXCLUDE (asked) REPLACE (
+  CASE WHEN NOT asked THEN customer_id END AS customer_id,
+  CASE WHEN NOT asked THEN customer_name END AS customer_name,
+  CASE WHEN NOT asked THEN city END AS city,
+  CASE WHEN NOT asked THEN postal_code END AS postal_code)
+FROM (
+  SELECT *, customer_id IN (
+    SELECT trim(customer_id) FROM customer_accounts
+    WHERE erasure_requested_on IS NOT NULL AND customer_id IS NOT NULL) AS asked
+  FROM ({STORE_LINES_SQL}))
+"""
+
 EXACT_DUPLICATE_REMOVAL_SQL = f"SELECT DISTINCT {', '.join(RAW_COLUMNS)} FROM order_lines_raw"
 
 ROW_ID_CONFLICTS_SQL = f"""

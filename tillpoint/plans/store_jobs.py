@@ -157,6 +157,15 @@ def line_store_upsert_job(spark: SparkSession, tables_dir: str, batches: int = 3
     return store.lines()
 
 
+def customer_data_erasure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all landed files to a fresh stored store, then erase the customers who asked for it; read it back."""
+    store = SalesStore(spark, work_path(spark, "store"))
+    store.apply(read_order_lines(spark, tables_dir))
+    accounts = read_table(spark, tables_dir, "customer_accounts")
+    store.erase_customers(accounts.where("erasure_requested_on IS NOT NULL"))
+    return store.lines()
+
+
 def incremental_summary_refresh_job(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """Apply files in landing order in batches, refreshing only touched summary partitions; read back."""
     from pyspark.sql import functions as F
