@@ -73,6 +73,39 @@ def test_corrected_line_moves_year(spark, scratch_dir, monkeypatch):
     assert [(r.year, r.region, r.total_sales) for r in stored] == [(2021, "East", 12.0)]
 
 
+def made_up_lines(spark, ids, file, day, sales="10"):
+    """Made-up lines as they land, one for each row id."""
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/order_lines_raw.parquet")
+    known = {"order_id": "O-1", "order_date": "1/2/2020", "customer_id": "C-1", "region": "East", "quantity": "1",
+             "sales": sales, "source_file": file}
+    rows = spark.createDataFrame([(str(i),) for i in ids], "row_id string").withColumns(
+        {name: F.lit(value) for name, value in known.items()} | {"received_at": F.to_timestamp(F.lit(day))}
+    )
+    return raw.limit(0).unionByName(rows, allowMissingColumns=True)
+
+
+def test_batches_leave_no_uncompressed_copies_and_older_versions_change_nothing(spark, scratch_dir):
+    def copies():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {name for name in os.listdir(folder) if name.startswith("rdd-")}
+
+    before = copies()
+    store = SalesStore(spark, scratch_dir)
+    store.apply(made_up_lines(spark, [1, 2], "b.csv", "2022-02-01", "20"))
+    files = stored_files(store)
+    store.apply(made_up_lines(spark, [1], "a.csv", "2022-01-01"))
+    assert stored_files(store) == files
+    store.apply(made_up_lines(spark, [2, 3], "c.csv", "2022-03-01", "30"))
+    assert {(r.row_id, r.sales) for r in store.lines().collect()} == {(1, 20.0), (2, 30.0), (3, 30.0)}
+    assert copies() == before
+
+
+def test_first_batch_is_not_shuffled_to_look_for_applied_files(spark, scratch_dir):
+    applied = SalesStore(spark, scratch_dir).applied_files()
+    fresh = made_up_lines(spark, [1], "a.csv", "2022-01-01").join(applied, "source_file", "left_anti")
+    assert "SortMergeJoin" not in fresh._jdf.queryExecution().toString()
+
+
 def stored_files(store):
     found = {}
     for folder, _, names in os.walk(store.lines_path):
