@@ -5,6 +5,7 @@ import os
 
 from tillpoint.sources.tables import RAW_COLUMNS
 from tillpoint.streaming.events import RETURNS_SCHEMA, daily_sales_stream, returned_lines_stream
+from tillpoint.streaming.kpis import CountryKpiState
 
 RAW_SCHEMA = ", ".join(f"{c} {'timestamp' if c == 'received_at' else 'string'}" for c in RAW_COLUMNS)
 LANDED = dt.datetime(2020, 7, 1)
@@ -49,3 +50,15 @@ def test_returned_lines_come_once_and_withdrawals_never(spark, scratch_dir):
     returns = streamed(spark, reports, RETURNS_SCHEMA, os.path.join(scratch_dir, "returns"))
     rows = result(returned_lines_stream(lines, returns, 365), spark, "returned_lines_test")
     assert [(r.order_id, r.row_id, r.sales) for r in rows] == [("O-1", 1, 10.0)]
+
+
+def test_country_kpis_add_only_new_lines_and_a_replayed_batch_counts_once(spark, scratch_dir):
+    state = CountryKpiState(spark, scratch_dir)
+    state.apply(spark.createDataFrame(LINES[:3], RAW_SCHEMA), 0)
+    for _ in range(2):
+        state.apply(spark.createDataFrame(LINES, RAW_SCHEMA), 1)
+        (row,) = state.kpis().collect()
+        assert (row.country, row.total_rows, row.total_sales, row.total_customers, row.total_orders) == (None, 5, 41.0, 1, 4)
+        assert (row.aov, row.asv) == (41 / 4, 41.0)
+    totals = {(r.batch, r.total_rows) for r in spark.read.parquet(state.totals_path).collect()}
+    assert totals == {(0, 2), (1, 3)}

@@ -9,7 +9,7 @@ single pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.parsing import to_float32, to_int_truncated
@@ -18,26 +18,31 @@ from tillpoint.operators.store import STORE_LINES_SQL
 APPROX_RELATIVE_ERROR = 0.01
 
 
+def country_totals(raw: DataFrame, *more: Column) -> DataFrame:
+    """Rows, sales, units and profit per raw country; these add up over parts of the lines. `more` are further aggregates."""
+    return raw.groupBy("country").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.sum(to_float32("sales").cast("double")).alias("total_sales"),
+        F.sum(to_int_truncated("quantity").cast("long")).alias("total_quantity"),
+        F.sum(to_float32("profit").cast("double")).alias("total_profit"),
+        *more,
+    )
+
+
+def with_averages(kpis: DataFrame) -> DataFrame:
+    """Average order value and average sales per customer beside the totals."""
+    return kpis.withColumns(
+        {
+            "aov": F.try_divide("total_sales", "total_orders"),
+            "asv": F.try_divide("total_sales", "total_customers"),
+        }
+    )
+
+
 def country_kpis(raw: DataFrame) -> DataFrame:
     """Rows, sales, units, profit, distinct customers and orders, AOV and ASV per raw country."""
-    sales = to_float32("sales").cast("double")
-    return (
-        raw.groupBy("country")
-        .agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.sum(sales).alias("total_sales"),
-            F.sum(to_int_truncated("quantity").cast("long")).alias("total_quantity"),
-            F.sum(to_float32("profit").cast("double")).alias("total_profit"),
-            F.count_distinct("customer_id").alias("total_customers"),
-            F.count_distinct("order_id").alias("total_orders"),
-        )
-        .withColumns(
-            {
-                "aov": F.try_divide("total_sales", "total_orders"),
-                "asv": F.try_divide("total_sales", "total_customers"),
-            }
-        )
-    )
+    customers = F.count_distinct("customer_id").alias("total_customers")
+    return with_averages(country_totals(raw, customers, F.count_distinct("order_id").alias("total_orders")))
 
 
 def approx_country_kpis(store: DataFrame, rsd: float = APPROX_RELATIVE_ERROR) -> DataFrame:
