@@ -30,3 +30,9 @@ def test_ranked_reports_limit_before_shuffle(spark):
     for job in [SJ.top_products_by_sales_job, SJ.store_lines_job, SJ.top_customers_per_country_job]:
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "WindowGroupLimit" in plan and "Partial" in plan, job.__name__
+
+
+def test_repeated_lines_are_looked_for_after_the_shuffle(spark):
+    for job in [SJ.exact_duplicate_removal_job, SJ.row_id_conflicts_job]:
+        below = _plan(job(spark, data_dir("sf0.001"))).rpartition("Exchange hashpartitioning")[2]
+        assert "FileScan" in below and "HashAggregate" not in below, job.__name__
