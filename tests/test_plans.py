@@ -36,3 +36,8 @@ def test_repeated_lines_are_looked_for_after_the_shuffle(spark):
     for job in [SJ.exact_duplicate_removal_job, SJ.row_id_conflicts_job]:
         below = _plan(job(spark, data_dir("sf0.001"))).rpartition("Exchange hashpartitioning")[2]
         assert "FileScan" in below and "HashAggregate" not in below, job.__name__
+
+
+def test_row_id_conflicts_shuffle_no_line_text(spark):
+    above = _plan(SJ.row_id_conflicts_job(spark, data_dir("sf0.001"))).rpartition("Exchange hashpartitioning")[0]
+    assert "HashAggregate" in above and "product_name" not in above
