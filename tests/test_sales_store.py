@@ -11,6 +11,7 @@ from tillpoint.plans import store_jobs as J
 from tillpoint.plans.sales_store import SalesStore, apply_in_batches, landing_cuts
 from tillpoint.plans.summary_store import SummaryStore, apply_and_refresh
 from tillpoint.sources.parquet_sink import write_partitioned
+from tillpoint.sources.tables import RAW_COLUMNS
 
 
 def test_stored_store_matches_reference(spark):
@@ -204,3 +205,12 @@ def test_erased_customers_leave_no_trace_and_stay_erased(spark, scratch_dir):
 def test_incremental_summary_matches_reference(spark):
     folder = data_dir("odd")
     assert_same(J.incremental_summary_refresh_job(spark, folder), duck(folder), ST.STORE_SALES_SUMMARY_SQL)
+
+
+def test_checked_lines_are_not_checked_again(spark, scratch_dir):
+    texts = [F.lit("1").alias(c) for c in RAW_COLUMNS if c != "received_at"]
+    raw = spark.range(3).select(*texts, F.timestamp_seconds("id").alias("received_at"))
+    store = SalesStore(spark, os.path.join(scratch_dir, "s"))
+    # A fault that no check would find, made up for the test.
+    store.set_aside_faulty(raw.withColumn("faults", F.array(F.lit("made up"))), 1)
+    assert [r.faults for r in store.quarantine().collect()] == [["made up"]] * 3
