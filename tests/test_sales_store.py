@@ -214,3 +214,17 @@ def test_checked_lines_are_not_checked_again(spark, scratch_dir):
     # A fault that no check would find, made up for the test.
     store.set_aside_faulty(raw.withColumn("faults", F.array(F.lit("made up"))), 1)
     assert [r.faults for r in store.quarantine().collect()] == [["made up"]] * 3
+
+
+@pytest.mark.parametrize("partitions", [5, 40])
+def test_lines_that_lie_together_are_stored_without_a_sort(spark, scratch_dir, partitions):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    path = os.path.join(scratch_dir, "rows")
+    rows = spark.range(0, 1000, 1, 1).withColumn("part", F.col("id") % partitions)
+    write_partitioned(rows, path, ["part"], mode="dynamic", clustered=True)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    stored = spark.read.parquet(path)
+    assert stored.count() == 1000 and stored.where(f"part = id % {partitions}").distinct().count() == 1000
